@@ -40,6 +40,22 @@ SELECT r.requested, c.book_id, c.isbn, c.title, c.author, c.url
 FROM req r JOIN catalog c ON rtrim(lower(c.isbn), ' ') = rtrim(lower(r.requested), ' ')"""
 
 
+# A SQL string literal body with backslash, single and double quote escaped.
+_ESCAPED = r"""regexp_replace({0}, '([\\''"])', '\\\1', 'g')"""
+
+EXPORT_CATALOG_SQL_SQL = f"""WITH {CATALOG_CTE}
+SELECT book_id, 'insert into book values (' || CAST(book_id AS VARCHAR) || ', '''
+       || {_ESCAPED.format('isbn')} || ''', ''' || {_ESCAPED.format('title')} || ''', '''
+       || {_ESCAPED.format('author')} || ''', ''' || {_ESCAPED.format('url')} || ''');' AS line
+FROM catalog"""
+
+EXPORT_RATINGS_CSV_SQL = f"""WITH {CATALOG_CTE}, {HISTORY_CTE}
+SELECT '"' || CAST(user_id AS VARCHAR) || '";"' || CAST(book_id AS VARCHAR) || '";"'
+       || CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) || '.0'
+               ELSE CAST(rating AS VARCHAR) END || '"' AS value
+FROM history"""
+
+
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Catalog dump to the books table; malformed insert lines go to quarantine.
     Both outputs replace those of an earlier run over the same dump."""

@@ -52,6 +52,24 @@ FROM ranked WHERE rank <= 10
 """
 
 
+_RECS = "(SELECT DISTINCT CAST(user_id AS INTEGER) AS user_id, CAST(book_id AS INTEGER) AS book_id, score FROM recommendations)"
+
+SCORE_PAIRS_SQL = f"""
+SELECT r.user_id, r.book_id, r.score,
+       CAST(coalesce(list_dot_product(CAST(u.features AS DOUBLE[]), CAST(b.features AS DOUBLE[])),
+                     CAST('NaN' AS DOUBLE)) AS FLOAT) AS model_score
+FROM {_RECS} r
+LEFT JOIN reader_factors u ON u.user_id = r.user_id
+LEFT JOIN book_factors b ON b.book_id = r.book_id"""
+
+RANK_STORED_RECOMMENDATIONS_SQL = f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, book_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+                                   ORDER BY (score IS NULL OR isnan(score)), score DESC, book_id) AS rank
+      FROM {_RECS})
+WHERE rank <= 10"""
+
+
 def candidate_books(books: DataFrame, book_factors: DataFrame) -> DataFrame:
     """Catalog books that have a factor vector."""
     return book_factors.join(books.select("book_id").distinct(), "book_id", "left_semi")
