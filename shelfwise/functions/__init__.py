@@ -2,7 +2,7 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from shelfwise.functions.text import (
-    name_key, strip_blanks, strip_quotes, strip_blanks_and_quotes,
+    name_key, strip_blanks, strip_unicode_blanks, strip_quotes, strip_blanks_and_quotes,
     int32_or_null, finite_or_null, sql_unescape, sql_escape,
 )
 from shelfwise.functions.numbers import decimal_text

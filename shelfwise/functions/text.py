@@ -22,19 +22,28 @@ def name_key(c) -> Column:
     return F.rtrim(F.lower(_col(c)))
 
 
+# White space stripped from the ends of dump and log fields.
+BLANKS = " \t\n\r\f\v"
+
+
 def strip_blanks(c) -> Column:
-    """Remove white space (Unicode white space included) at both ends."""
+    """Remove white space (space, tab, line breaks, form feed) at both ends."""
+    return F.btrim(_col(c), F.lit(BLANKS))
+
+
+def strip_unicode_blanks(c) -> Column:
+    """Remove Unicode white space at both ends (for names typed by users)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def strip_quotes(c) -> Column:
     """Remove double quotes at both ends."""
-    return F.regexp_replace(_col(c), r'^"+|"+$', "")
+    return F.btrim(_col(c), F.lit('"'))
 
 
 def strip_blanks_and_quotes(c) -> Column:
     """Remove any run of white space and double quotes at both ends."""
-    return F.regexp_replace(_col(c), r'(?U)^[\s"]+|[\s"]+$', "")
+    return F.btrim(_col(c), F.lit(BLANKS + '"'))
 
 
 def int32_or_null(c) -> Column:

@@ -25,7 +25,7 @@ BOOK_COLUMNS = ["book_id", "isbn", "title", "author", "url"]
 
 
 def _field(tokens, i: int):
-    tok = F.element_at(tokens, i)
+    tok = F.try_element_at(tokens, F.lit(i))
     quoted = tok.startswith("'")
     return F.when(quoted, sql_unescape(tok.substr(F.lit(2), F.length(tok) - 2))).otherwise(tok)
 
@@ -39,7 +39,7 @@ def parse_catalog_lines(dump: DataFrame) -> DataFrame:
     lines = dump.where(F.col("value").startswith("INSERT")).select("line_no", "value")
     tokens = F.regexp_extract_all(F.regexp_extract("value", VALUES_BODY, 1), F.lit(VALUE_TOKEN), 0)
     parsed = lines.withColumn("_tok", tokens)
-    ok = (F.size("_tok") == CATALOG_FIELDS) & F.element_at("_tok", 4).rlike(YEAR_PATTERN)
+    ok = (F.size("_tok") == CATALOG_FIELDS) & F.try_element_at("_tok", F.lit(4)).rlike(YEAR_PATTERN)
     return parsed.select(
         "line_no", "value", ok.alias("ok"),
         _field(F.col("_tok"), 1).alias("isbn"),

@@ -25,15 +25,16 @@ def parse_rating_dump(dump: DataFrame) -> DataFrame:
     """
     line = strip_blanks("value")
     parts = F.split(line, ";", -1)
-    user = int32_or_null(strip_quotes(F.element_at(parts, 1)))
-    rating = int32_or_null(strip_quotes(F.element_at(parts, 3)))
     three = F.size(parts) == 3
-    return (dump.where(line != F.lit(RATING_DUMP_HEADER))
-            .select("line_no", "value",
-                    (three & user.isNotNull() & rating.isNotNull()).alias("ok"),
-                    user.alias("user_id"),
-                    F.when(three, strip_quotes(F.element_at(parts, 2))).alias("isbn"),
-                    rating.alias("rating")))
+    user = int32_or_null(strip_quotes(F.try_element_at(parts, F.lit(1))))
+    rating = int32_or_null(strip_quotes(F.try_element_at(parts, F.lit(3))))
+    isbn = F.when(three, strip_quotes(F.try_element_at(parts, F.lit(2))))
+    # inline() evaluates the parse once per line; filters on its fields stay above it.
+    parsed = dump.select("line_no", "value", F.inline(F.array(F.struct(
+        (line == F.lit(RATING_DUMP_HEADER)).alias("_header"),
+        (three & user.isNotNull() & rating.isNotNull()).alias("ok"),
+        user.alias("user_id"), isbn.alias("isbn"), rating.alias("rating")))))
+    return parsed.where(~F.col("_header")).drop("_header")
 
 
 def rating_rejects(dump: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def requested_isbns(dump: DataFrame) -> DataFrame:
     parts = F.split(strip_blanks("value"), ";", -1)
     return (dump.where(strip_blanks("value") != F.lit(RATING_DUMP_HEADER))
             .where(F.size(parts) == 3)
-            .select(strip_blanks_and_quotes(F.element_at(parts, 2)).alias("requested"))
+            .select(strip_blanks_and_quotes(F.try_element_at(parts, F.lit(2))).alias("requested"))
             .distinct())
 
 
@@ -67,16 +68,17 @@ def parse_rating_log(lines: DataFrame) -> DataFrame:
     score. Returns value, ok, user_id, book_id, rating.
     """
     parts = F.split("value", ";", -1)
-    user = int32_or_null(strip_blanks_and_quotes(F.element_at(parts, 1)))
-    book = int32_or_null(strip_blanks_and_quotes(F.element_at(parts, 2)))
-    score = finite_or_null(strip_blanks_and_quotes(F.element_at(parts, 3))).cast("float")
     enough = F.size(parts) >= 3
+    user = int32_or_null(strip_blanks_and_quotes(F.try_element_at(parts, F.lit(1))))
+    book = int32_or_null(strip_blanks_and_quotes(F.try_element_at(parts, F.lit(2))))
+    score = finite_or_null(strip_blanks_and_quotes(F.try_element_at(parts, F.lit(3)))).cast("float")
     ok = (enough & user.isNotNull() & book.isNotNull() & score.isNotNull()
           & (F.abs(score) < F.lit(float("inf"))))
-    return lines.select("value", F.coalesce(ok, F.lit(False)).alias("ok"),
-                        F.when(enough, user).alias("user_id"),
-                        F.when(enough, book).alias("book_id"),
-                        F.when(enough, score).alias("rating"))
+    return lines.select("value", F.inline(F.array(F.struct(
+        F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.when(enough, user).alias("user_id"),
+        F.when(enough, book).alias("book_id"),
+        F.when(enough, score).alias("rating")))))
 
 
 def read_rating_log(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import ratings as rat
 from shelfwise.plans import inputs
 from shelfwise.plans.locations import output_dir, write_parquet
-from shelfwise.plans.reference_sql import CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
+from shelfwise.plans.reference_sql import BLANKS_SQL, CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
 from shelfwise.sources import catalog_sql, ratings_csv
 
 # Reference results of the ingest jobs, over the raw tables.
@@ -31,9 +31,9 @@ BOOKS_BY_ID_SQL = f"""WITH {CATALOG_CTE}
 SELECT * FROM catalog WHERE book_id IN (SELECT book_id FROM recommendations)"""
 BOOKS_BY_ISBN_SQL = f"""WITH {CATALOG_CTE},
 req AS (
-    SELECT DISTINCT regexp_replace(parts[2], '^[\\s"]+|[\\s"]+$', '', 'g') AS requested
-    FROM (SELECT string_split(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), ';') AS parts,
-                 regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS line FROM rating_dump)
+    SELECT DISTINCT trim(parts[2], {BLANKS_SQL} || '"') AS requested
+    FROM (SELECT string_split(trim(value, {BLANKS_SQL}), ';') AS parts,
+                 trim(value, {BLANKS_SQL}) AS line FROM rating_dump)
     WHERE len(parts) = 3 AND line <> '"User-ID";"ISBN";"Book-Rating"'
 )
 SELECT r.requested, c.book_id, c.isbn, c.title, c.author, c.url

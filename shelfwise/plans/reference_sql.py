@@ -27,17 +27,21 @@ catalog AS (
     FROM catalog_good
 )"""
 
+# White space stripped from the ends of dump and log fields: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+BLANKS_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
 # Good lines of the submitted-scores log as typed rows.
-LOGGED_CTE = r"""
+LOGGED_CTE = rf"""
 log_fields AS (
     SELECT value, string_split(value, ';') AS parts FROM rating_log
 ),
 log_parsed AS (
     SELECT value,
            len(parts) >= 3 AS enough,
-           regexp_replace(parts[1], '^[\s"]+|[\s"]+$', '', 'g') AS u,
-           regexp_replace(parts[2], '^[\s"]+|[\s"]+$', '', 'g') AS b,
-           regexp_replace(parts[3], '^[\s"]+|[\s"]+$', '', 'g') AS s
+           trim(parts[1], {BLANKS_SQL} || '"') AS u,
+           trim(parts[2], {BLANKS_SQL} || '"') AS b,
+           trim(parts[3], {BLANKS_SQL} || '"') AS s
     FROM log_fields
 ),
 log_typed AS (
@@ -56,18 +60,18 @@ logged AS (
 )"""
 
 # Good lines of the historical ratings dump, resolved to book IDs.
-HISTORY_CTE = r"""
+HISTORY_CTE = rf"""
 dump_parsed AS (
     SELECT line_no, value,
-           string_split(regexp_replace(value, '^\s+|\s+$', '', 'g'), ';') AS parts,
-           regexp_replace(value, '^\s+|\s+$', '', 'g') AS line
+           string_split(trim(value, {BLANKS_SQL}), ';') AS parts,
+           trim(value, {BLANKS_SQL}) AS line
     FROM rating_dump
 ),
 dump_typed AS (
     SELECT line_no, value, parts,
-           regexp_replace(parts[1], '^"+|"+$', '', 'g') AS u,
-           regexp_replace(parts[2], '^"+|"+$', '', 'g') AS isbn,
-           regexp_replace(parts[3], '^"+|"+$', '', 'g') AS r
+           trim(parts[1], '"') AS u,
+           trim(parts[2], '"') AS isbn,
+           trim(parts[3], '"') AS r
     FROM dump_parsed
     WHERE line <> '"User-ID";"ISBN";"Book-Rating"'
 ),
