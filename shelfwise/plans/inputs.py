@@ -12,18 +12,26 @@ from shelfwise.operators import ratings as rat
 from shelfwise.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than the session has cores (a single
+    large file, say) over all cores before CPU-heavy parsing. Tables already
+    split wider are returned unchanged, so large inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def book_dump(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "book_dump").select("line_no", "value")
+    return spread(read_table(spark, base, "book_dump").select("line_no", "value"))
 
 
 def rating_dump(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "rating_dump").select("line_no", "value")
+    return spread(read_table(spark, base, "rating_dump").select("line_no", "value"))
 
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of the submitted-scores log; a log that does not exist yet is empty."""
     try:
-        return read_table(spark, base, "rating_log").select("value")
+        return spread(read_table(spark, base, "rating_log").select("value"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "value string")
@@ -73,12 +81,12 @@ def signup_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def login_attempts(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "login_attempts").select("attempt_id", "payload", "attempted_at")
+    return spread(read_table(spark, base, "login_attempts").select("attempt_id", "payload", "attempted_at"))
 
 
 def score_submissions(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "score_submissions").select(
-        "submission_id", "user_id", "user_name", "payload", "submitted_at")
+    return spread(read_table(spark, base, "score_submissions").select(
+        "submission_id", "user_id", "user_name", "payload", "submitted_at"))
 
 
 def score_forms(spark: SparkSession, base: str) -> DataFrame:
