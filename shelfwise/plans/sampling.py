@@ -63,10 +63,10 @@ def home_page_books(spark: SparkSession, base: str, seed: int = DEFAULT_SEED, n:
     flags = recs_op.has_recommendations(inputs.accounts(spark, base), recs)
     stored = (recs.join(flags.where("has_recs").select("user_id"), "user_id", "left_semi")
               .join(books, "book_id").select("user_id", F.lit("stored").alias("source"), "book_id"))
-    draw = sampling.random_books(books, seed, n).select("book_id")
-    # The draw holds at most n rows, so pairing it with the new accounts is bounded by n per account.
-    fresh = (flags.where(~F.col("has_recs")).select("user_id")
-             .join(F.broadcast(draw), how="cross")
-             .select("user_id", F.lit("random").alias("source"), "book_id"))
+    # One draw of at most n book IDs is shared by every account without a list.
+    drawn = [r.book_id for r in sampling.random_books(books, seed, n).select("book_id").collect()]
+    shared = F.array(*[F.lit(b) for b in drawn]) if drawn else F.array().cast("array<int>")
+    fresh = (flags.where(~F.col("has_recs"))
+             .select("user_id", F.lit("random").alias("source"), F.explode(shared).alias("book_id")))
     return (stored.unionByName(fresh).join(books, "book_id")
             .select("user_id", "source", "book_id", "isbn", "title", "author", "url"))

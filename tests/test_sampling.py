@@ -44,7 +44,7 @@ def test_samples_have_exact_sizes_and_skip_seen(spark):
 def test_samples_are_uniform_over_unrated_books(spark):
     n_books, users = 40, 4000
     ids = spark.range(1, users + 1).select(F.col("id").cast("int").alias("user_id"))
-    seen = ids.crossJoin(spark.createDataFrame([(b,) for b in range(1, 21)], "book_id int"))
+    seen = ids.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("book_id"))
     picked = sampling.sample_unrated(ids, n_books, seen, seed=11, n=2)
     counts = {r.book_id: r["count"] for r in picked.groupBy("book_id").count().collect()}
     assert set(counts) == set(range(21, 41))
