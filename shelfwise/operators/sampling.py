@@ -77,6 +77,12 @@ def sample_unrated(users: DataFrame, n_books: int, seen: DataFrame, seed: int, n
             .select("user_id", (F.col("r") + F.col("_shift")).cast("int").alias("book_id")))
 
 
+def unrated_books(users: DataFrame, n_books: int, seen: DataFrame) -> DataFrame:
+    """Catalog book IDs each user has not scored (an alias of ``candidate_pairs``,
+    the set difference of the catalog and the user's seen books)."""
+    return candidate_pairs(users, n_books, seen)
+
+
 def candidate_pairs(users: DataFrame, n_books: int, seen: DataFrame) -> DataFrame:
     """Every (user, catalog book) the user has not scored, built from the gaps
     between its seen books; gaps are cut into pieces of at most CHUNK_BOOKS IDs

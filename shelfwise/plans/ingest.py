@@ -12,7 +12,7 @@ from shelfwise.operators import ratings as rat
 from shelfwise.plans import inputs
 from shelfwise.plans.locations import output_dir, write_parquet
 from shelfwise.plans.reference_sql import BLANKS_SQL, CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
-from shelfwise.sources import catalog_sql, ratings_csv
+from shelfwise.sources import catalog_sql, dumps, ratings_csv
 
 # Reference results of the ingest jobs, over the raw tables.
 BUILD_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
@@ -59,10 +59,7 @@ FROM history"""
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Catalog dump to the books table; malformed insert lines go to quarantine.
     Both outputs replace those of an earlier run over the same dump."""
-    out = output_dir(spark, base, "catalog")
-    dump = inputs.book_dump(spark, base)
-    write_parquet(cat.catalog_rejects(dump), f"{out}/rejects")
-    return write_parquet(cat.build_catalog(dump), f"{out}/books")
+    return prepare_catalog(inputs.book_dump(spark, base), output_dir(spark, base, "catalog"))
 
 
 def catalog_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -78,10 +75,8 @@ def isbn_index(spark: SparkSession, base: str) -> DataFrame:
 def build_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Ratings dump to integer-keyed ratings; unparsable lines go to quarantine.
     Both outputs replace those of an earlier run over the same dump."""
-    out = output_dir(spark, base, "ratings")
-    dump = inputs.rating_dump(spark, base)
-    write_parquet(rat.rating_rejects(dump), f"{out}/rejects")
-    return write_parquet(inputs.history(spark, base), f"{out}/ratings")
+    return prepare_ratings(inputs.rating_dump(spark, base), inputs.catalog(spark, base),
+                           output_dir(spark, base, "ratings"))
 
 
 def rating_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -149,3 +144,27 @@ def read_ratings_csv(spark: SparkSession, base: str, header: bool = False) -> Da
     path = f"{output_dir(spark, base, 'ratings_csv_roundtrip')}/ratings.csv"
     ratings_csv.write_ratings_csv(inputs.history(spark, base), path)
     return ratings_csv.read_ratings_csv(spark, path, header=header)
+
+
+def prepare_catalog(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Catalog dump lines (line_no, value) to the books table at ``out_dir/books``,
+    rejects at ``out_dir/rejects``; both replace an earlier run."""
+    write_parquet(cat.catalog_rejects(dump), f"{out_dir}/rejects")
+    return write_parquet(cat.build_catalog(dump), f"{out_dir}/books")
+
+
+def prepare_ratings(dump: DataFrame, books: DataFrame, out_dir: str) -> DataFrame:
+    """Ratings dump lines to the ratings table at ``out_dir/ratings``, rejects at
+    ``out_dir/rejects``; both replace an earlier run."""
+    write_parquet(rat.rating_rejects(dump), f"{out_dir}/rejects")
+    return write_parquet(rat.build_ratings(dump, cat.isbn_index(books)), f"{out_dir}/ratings")
+
+
+def build_catalog_from_file(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
+    """The catalog straight from the Latin-1 dump file(s) at ``dump_path``."""
+    return prepare_catalog(dumps.read_catalog_dump(spark, dump_path), out_dir)
+
+
+def build_ratings_from_file(spark: SparkSession, dump_path: str, books: DataFrame, out_dir: str) -> DataFrame:
+    """Ratings straight from the Latin-1 ratings dump file(s) at ``dump_path``."""
+    return prepare_ratings(dumps.read_rating_dump(spark, dump_path), books, out_dir)
