@@ -101,5 +101,9 @@ def candidate_pairs(users: DataFrame, n_books: int, seen: DataFrame) -> DataFram
     pieces = (gaps.select("user_id", "lo", "hi", piece.alias("_p"))
               .select("user_id", (F.col("lo") + F.col("_p") * CHUNK_BOOKS).alias("lo"),
                       F.least(F.col("hi"), F.col("lo") + F.col("_p") * CHUNK_BOOKS + CHUNK_BOOKS - 1).alias("hi")))
-    spread = pieces.repartition("user_id", "lo")
+    # Pieces are tiny before expansion; an explicit partition count stops adaptive
+    # execution from packing them, and the rows they expand to, into a few tasks.
+    tasks = max(users.sparkSession.sparkContext.defaultParallelism,
+                int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = pieces.repartition(tasks, "user_id", "lo")
     return spread.select("user_id", F.explode(F.sequence("lo", "hi").cast("array<int>")).alias("book_id"))
