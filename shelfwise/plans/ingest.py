@@ -101,9 +101,11 @@ def training_ratings(spark: SparkSession, base: str) -> DataFrame:
     return rat.training_ratings(inputs.history(spark, base), inputs.logged(spark, base))
 
 
-def seen_books(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct (user, book) pairs scored in the log."""
-    return rat.seen_books(inputs.logged(spark, base))
+def seen_books(spark: SparkSession, base: str, exclude_history: bool = False) -> DataFrame:
+    """Distinct (user, book) pairs scored in the log; with ``exclude_history`` the
+    pairs rated in the historical ratings count as seen too."""
+    history = inputs.history(spark, base) if exclude_history else None
+    return rat.seen_books(inputs.logged(spark, base), history)
 
 
 def books_by_id(spark: SparkSession, base: str) -> DataFrame:
