@@ -49,14 +49,18 @@ def parse_catalog_lines(dump: DataFrame) -> DataFrame:
     )
 
 
-def catalog_rejects(dump: DataFrame) -> DataFrame:
-    """Catalog lines that cannot become books: line_no and value, unchanged."""
-    return parse_catalog_lines(dump).where(~F.col("ok")).select("line_no", "value")
-
-
-def build_catalog(dump: DataFrame) -> DataFrame:
-    """The books table: valid catalog lines numbered 1..n in line order."""
-    good = parse_catalog_lines(dump).where("ok").select("line_no", "isbn", "title", "author", "url")
+def catalog_rejects(dump: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Catalog lines that cannot become books: line_no and value, unchanged.
+    ``parsed`` may pass in ``parse_catalog_lines(dump)`` already computed."""
+    parsed = parse_catalog_lines(dump) if parsed is None else parsed
+    return parsed.where(~F.col("ok")).select("line_no", "value")
+
+
+def build_catalog(dump: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """The books table: valid catalog lines numbered 1..n in line order.
+    ``parsed`` may pass in ``parse_catalog_lines(dump)`` already computed."""
+    parsed = parse_catalog_lines(dump) if parsed is None else parsed
+    good = parsed.where("ok").select("line_no", "isbn", "title", "author", "url")
     return (number_rows(good, "line_no", "book_id")
             .select(F.col("book_id").cast("int").alias("book_id"), "isbn", "title", "author", "url"))
 

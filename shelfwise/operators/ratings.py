@@ -37,15 +37,19 @@ def parse_rating_dump(dump: DataFrame) -> DataFrame:
     return parsed.where(~F.col("_header")).drop("_header")
 
 
-def rating_rejects(dump: DataFrame) -> DataFrame:
-    """Ratings dump lines that cannot be parsed: line_no and value, unchanged."""
-    return parse_rating_dump(dump).where(~F.col("ok")).select("line_no", "value")
+def rating_rejects(dump: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Ratings dump lines that cannot be parsed: line_no and value, unchanged.
+    ``parsed`` may pass in ``parse_rating_dump(dump)`` already computed."""
+    parsed = parse_rating_dump(dump) if parsed is None else parsed
+    return parsed.where(~F.col("ok")).select("line_no", "value")
 
 
-def build_ratings(dump: DataFrame, isbn_to_book: DataFrame) -> DataFrame:
+def build_ratings(dump: DataFrame, isbn_to_book: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Integer-keyed ratings: good dump lines with rating 0 dropped and the ISBN
-    replaced by its book ID (exact match; unknown ISBNs dropped)."""
-    good = parse_rating_dump(dump).where(F.col("ok") & (F.col("rating") != 0))
+    replaced by its book ID (exact match; unknown ISBNs dropped).
+    ``parsed`` may pass in ``parse_rating_dump(dump)`` already computed."""
+    parsed = parse_rating_dump(dump) if parsed is None else parsed
+    good = parsed.where(F.col("ok") & (F.col("rating") != 0))
     return (good.join(isbn_to_book, "isbn")
             .select(F.col("user_id").cast("int"), F.col("book_id").cast("int"),
                     F.col("rating").cast("float")))

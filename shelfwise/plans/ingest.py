@@ -4,6 +4,7 @@ to the text formats the database loader and the trainer read."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,16 +151,23 @@ def read_ratings_csv(spark: SparkSession, base: str, header: bool = False) -> Da
 
 def prepare_catalog(dump: DataFrame, out_dir: str) -> DataFrame:
     """Catalog dump lines (line_no, value) to the books table at ``out_dir/books``,
-    rejects at ``out_dir/rejects``; both replace an earlier run."""
-    write_parquet(cat.catalog_rejects(dump), f"{out_dir}/rejects")
-    return write_parquet(cat.build_catalog(dump), f"{out_dir}/books")
+    rejects at ``out_dir/rejects``; both replace an earlier run. The dump is
+    parsed once for both outputs."""
+    parsed = cat.parse_catalog_lines(dump).persist(StorageLevel.MEMORY_AND_DISK)
+    write_parquet(cat.catalog_rejects(dump, parsed), f"{out_dir}/rejects")
+    books = write_parquet(cat.build_catalog(dump, parsed), f"{out_dir}/books")
+    parsed.unpersist()
+    return books
 
 
 def prepare_ratings(dump: DataFrame, books: DataFrame, out_dir: str) -> DataFrame:
     """Ratings dump lines to the ratings table at ``out_dir/ratings``, rejects at
-    ``out_dir/rejects``; both replace an earlier run."""
-    write_parquet(rat.rating_rejects(dump), f"{out_dir}/rejects")
-    return write_parquet(rat.build_ratings(dump, cat.isbn_index(books)), f"{out_dir}/ratings")
+    ``out_dir/rejects``; both replace an earlier run. The dump is parsed once."""
+    parsed = rat.parse_rating_dump(dump).persist(StorageLevel.MEMORY_AND_DISK)
+    write_parquet(rat.rating_rejects(dump, parsed), f"{out_dir}/rejects")
+    ratings = write_parquet(rat.build_ratings(dump, cat.isbn_index(books), parsed), f"{out_dir}/ratings")
+    parsed.unpersist()
+    return ratings
 
 
 def build_catalog_from_file(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports over the rating data for the catalog team."""
+"""Reports over the rating data and the submission traffic."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import ratings as rat
+from shelfwise.operators import submissions as sub
 from shelfwise.plans import inputs
 from shelfwise.plans.reference_sql import CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
+from shelfwise.plans.submissions import SCREENED_SUBMISSIONS_CTE
 
 BOOK_RATING_STATS_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {HISTORY_CTE},
 training AS (SELECT user_id, book_id, rating FROM history UNION ALL SELECT user_id, book_id, rating FROM logged),
@@ -39,3 +41,40 @@ def book_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     ranks = counts.select("ratings", (F.coalesce(F.sum("_books").over(above), F.lit(0)) + 1)
                           .cast("int").alias("popularity_rank"))
     return per_book.join(ranks, "ratings").select("book_id", "ratings", "raters", "mean_rating", "popularity_rank")
+
+
+USER_ACTIVITY_REPORT_SQL = f"""WITH {SCREENED_SUBMISSIONS_CTE},
+per_user AS (
+    SELECT user_id, count(*) AS submissions,
+           count(*) FILTER (WHERE reason = 'bad_payload') AS bad_payloads,
+           timezone('UTC', max(submitted_at)) AS last_submitted_at
+    FROM screened WHERE user_id IS NOT NULL GROUP BY user_id
+),
+pair_counts AS (
+    SELECT user_id, count(*) FILTER (WHERE ok) AS kept_pairs, count(*) FILTER (WHERE NOT ok) AS rejected_pairs
+    FROM pair_checked GROUP BY user_id
+)
+SELECT CAST(a.user_id AS INTEGER) AS user_id,
+       coalesce(p.submissions, 0) AS submissions, coalesce(p.bad_payloads, 0) AS bad_payloads,
+       coalesce(c.kept_pairs, 0) AS kept_pairs, coalesce(c.rejected_pairs, 0) AS rejected_pairs,
+       p.last_submitted_at
+FROM accounts a LEFT JOIN per_user p ON p.user_id = a.user_id LEFT JOIN pair_counts c ON c.user_id = a.user_id"""
+
+
+def user_activity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per account: submissions attributed to it (by ID or by matching name,
+    repeated deliveries once), those refused whole for a malformed payload,
+    score pairs kept and rejected, and the time of its last submission."""
+    screened = sub.screen_submissions(inputs.score_submissions(spark, base), inputs.accounts(spark, base))
+    per_user = (screened.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("submissions"),
+                     F.count(F.when(F.col("reason") == "bad_payload", True)).alias("bad_payloads"),
+                     F.max("submitted_at").alias("last_submitted_at")))
+    pairs = (sub.submission_pairs(screened).groupBy("user_id")
+             .agg(F.count(F.when(F.col("ok"), True)).alias("kept_pairs"),
+                  F.count(F.when(~F.col("ok"), True)).alias("rejected_pairs")))
+    counts = ["submissions", "bad_payloads", "kept_pairs", "rejected_pairs"]
+    joined = (inputs.accounts(spark, base).select("user_id")
+              .join(per_user, "user_id", "left").join(pairs, "user_id", "left"))
+    return joined.select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                         "last_submitted_at")
