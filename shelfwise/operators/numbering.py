@@ -8,25 +8,21 @@ total of the row counts of the blocks before it (a table of one row per block).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, first=1,
+def number_rows(df: DataFrame, order_col: str, id_col: str, first: int = 1,
                 block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Add ``id_col`` = first, first+1, ... in ascending ``order_col`` (unique, integer).
-
-    ``first`` may be an int or a Column holding one value (for example a scalar
-    subquery result joined in); the numbering itself never leaves the executors.
-    """
+    """Add ``id_col`` = first, first+1, ... in ascending ``order_col`` (unique, integer)."""
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_width)))
     counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     in_block = Window.partitionBy("_block").orderBy(order_col)
-    start = first if isinstance(first, Column) else F.lit(first)
+    start = F.lit(first)
     return (blocked.withColumn("_pos", F.row_number().over(in_block))
             .join(offsets, "_block")
             .withColumn(id_col, (start + F.col("_offset") + F.col("_pos") - 1))
