@@ -36,7 +36,7 @@ def start_refresh(submissions: DataFrame, accounts: DataFrame, base_log: DataFra
         log_now = rat.training_ratings(base_log, appended_log_rows(spark, sink_dir, upto=batch_id))
         seen = rat.seen_books(log_now).join(submitters, "user_id", "left_semi")
         users = user_factors.join(submitters, "user_id", "left_semi")
-        fresh = ranking.recommend_top_k(users, candidate_books, seen, k=k)
+        fresh = ranking.recommend_top_k(users, candidate_books, seen, k=k, cache_inputs=False)
         fresh.select("user_id", "book_id", "score").write.mode("overwrite").parquet(
             batch_path(sink_dir, "lists", batch_id))
         submitters.write.mode("overwrite").parquet(batch_path(sink_dir, "replaced", batch_id))
