@@ -12,11 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_WIDTH = 1 << 20
+ROWS_PER_BLOCK = 1 << 20
+
+
+def block_width_for(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """A block width giving about ``rows_per_block`` rows per block when the keys
+    spread evenly over their range, for sparse keys (time-based IDs, say)."""
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    if not n:
+        return DEFAULT_BLOCK_WIDTH
+    blocks = max(1, -(-n // rows_per_block))
+    return max(1, -(-(int(hi) - int(lo) + 1) // blocks))
 
 
 def number_rows(df: DataFrame, order_col: str, id_col: str, first: int = 1,
                 block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Add ``id_col`` = first, first+1, ... in ascending ``order_col`` (unique, integer)."""
+    """Add ``id_col`` = first, first+1, ... in ascending ``order_col`` (unique, integer).
+    Use ``block_width_for`` when the keys may be sparse."""
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_width)))
     counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
-from shelfwise.operators.numbering import number_rows
+from shelfwise.operators.numbering import block_width_for, number_rows
 
 # Made-up catalog dump lines (as stored: line_no, decoded text).
 DUMP = [
@@ -58,3 +58,12 @@ def test_long_titles_parse(spark):
     dump = spark.createDataFrame([(0, line)], "line_no bigint, value string")
     (row,) = cat.build_catalog(dump).collect()
     assert row.title == "x" * 20000 + "'" + "y" * 5000
+
+
+def test_numbering_sparse_keys_with_sized_blocks(spark):
+    keys = [7 * 10**12 + i * 999_983 for i in range(3000)]
+    rows = spark.createDataFrame([(k,) for k in keys], "k long")
+    width = block_width_for(rows, "k", rows_per_block=256)
+    assert width > 1
+    got = sorted((r.k, r.n) for r in number_rows(rows, "k", "n", block_width=width).collect())
+    assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
