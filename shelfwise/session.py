@@ -2,13 +2,14 @@
 
 Jobs that write tables, models or checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a cluster).
-Nothing here falls back to a machine-local temporary folder: a session without
-a checkpoint folder is an error, and callers that own the session (tests, local
-runs) set one explicitly.
+Without one, a session on a single machine gets a temporary folder when a job
+first needs it; on a cluster that is an error, since executors could not share it.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -50,14 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        sc.setCheckpointDir(fallback)
-    return shared_dir(spark)
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"

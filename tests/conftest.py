@@ -5,13 +5,11 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.tables import TABLES
 
 TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
@@ -27,7 +25,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="shelfwise-test-ckpt-"))
     yield session
 
 
