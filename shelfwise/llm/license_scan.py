@@ -72,7 +72,8 @@ def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # One row for each licence word at most comes back.
     seen = {r["word"]: r["count"] for r in index.select(F.explode(F.array_distinct("hits.word")).alias("word"))
             .groupBy("word").count().collect()}
-    rarity = {w: math.log((index.count() + 1) / (seen.get(w, 0) + 0.5)) for w in vocabulary} if seen else {}
+    rows = index.count()
+    rarity = {w: math.log((rows + 1) / (seen.get(w, 0) + 0.5)) for w in vocabulary}
     places = [_places_of(lic.label, words, phrase, rarity) for lic, words, phrase in statements] if seen else []
     none = F.array().cast("array<struct<label: string, start: int, share: double>>")
     found = F.when(F.size("hits") > 0, F.concat(none, *places)).otherwise(none)

@@ -153,13 +153,15 @@ def _gradients(net: Network, texts: list[bytes], target: np.ndarray) -> list[np.
             np.array([error.sum()], np.float32)]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = 2000,
-                longest: int = 32_768, seed: int = 1) -> Network:
-    """Train on ``sample`` rows at most, drawn by a hash of their text, of those with a label and
-    a text of ``longest`` bytes at most; both bounds keep the sample in the driver's memory."""
-    rows = (labelled.select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
-            .filter(f"text IS NOT NULL AND label IS NOT NULL AND octet_length(text) <= {longest}")
-            .orderBy(F.xxhash64("text", F.lit(seed)), "label").limit(sample).collect())
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
+                sample: int = 2000, longest: int = 32_768, seed: int = 1) -> Network:
+    """Train on the texts of ``sample`` labels at most, drawn by a hash of their key, less those of
+    over ``longest`` bytes; both bounds keep the sample in the driver's memory."""
+    drawn = (labels.select(key, F.col(label).cast("int").alias("label")).dropna()
+             .orderBy(F.xxhash64(key, F.lit(seed)), key, "label").limit(sample))
+    rows = (docs.select(key, F.col(text).cast("binary").alias("text")).filter(F.octet_length("text") <= longest)
+            .join(F.broadcast(drawn), key).select("text", "label").collect())
+    rows.sort()
     return train([bytes(r["text"]) for r in rows], [r["label"] for r in rows], seed)
 
 

@@ -95,7 +95,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def quality_model(spark: SparkSession, base: str) -> Network:
     """The quality network, trained on labelled documents outside the held-out third."""
     labels = read_table(spark, base, "labels").filter(_fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(read_table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(read_table(spark, base, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

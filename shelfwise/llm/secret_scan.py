@@ -1,7 +1,7 @@
 """Finding credentials in documents with a trigram index.
 
 Every rule is a regular expression. From its pattern follows a Boolean query over
-trigrams that any matching text contains. Each batch of documents is indexed by
+trigrams that any matching text contains. Each run of documents is indexed by
 the trigrams that rules ask for; a rule's regular expression runs only on the
 documents that its query leaves. Rules without mandatory trigrams scan every text.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import LOWER
+from shelfwise.llm.words import LOWER, portions
 
 #: A query is met by a text that has, for every clause, all trigrams of one of its options.
 Query = list[list[frozenset[bytes]]]
@@ -161,10 +161,11 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
             state.append(TrigramIndex([trigram_query(rule.pattern) for rule in rules]))
         texts = [t or b"" for t in column.to_pylist()]
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-        for order, (rule, numbers) in enumerate(zip(rules, state[0].candidates(texts) if texts else [])):
-            search = re.compile(rule.pattern).finditer
-            for i in numbers:
-                found[i] += [(m.start(), order, m.end()) for m in search(texts[i]) if rule.accept(m)]
+        for first, some in portions(texts):
+            for order, (rule, numbers) in enumerate(zip(rules, state[0].candidates(some))):
+                search = re.compile(rule.pattern).finditer
+                for i in numbers:
+                    found[first + i] += [(m.start(), order, m.end()) for m in search(some[i]) if rule.accept(m)]
         return pa.array([_in_code_points(t, sorted(f), rules) for t, f in zip(texts, found)], kind)
 
     return scan.asNondeterministic()((F.col(text) if isinstance(text, str) else text).cast("binary"))

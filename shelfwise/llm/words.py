@@ -6,6 +6,8 @@ character beyond ASCII is 0x80 or more and passes unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
@@ -26,3 +28,15 @@ def plain_word_bytes(text: bytes) -> bytes:
 def spaced_words(text: bytes | None) -> list[bytes]:
     """Lower-case runs between ASCII white space; none for null."""
     return text.translate(LOWER).split() if text else []
+
+
+def portions(texts: list[bytes], size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in runs of about ``size`` bytes, one text at least, each with its first one's number."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        total += len(text)
+        if total >= size:
+            yield start, texts[start:i + 1]
+            start, total = i + 1, 0
+    if start < len(texts):
+        yield start, texts[start:]
