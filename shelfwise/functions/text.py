@@ -62,7 +62,7 @@ def finite_or_null(c) -> Column:
 
 def sql_unescape(c) -> Column:
     """Resolve backslash escapes of a SQL string literal body (\\' \\" \\\\)."""
-    return F.regexp_replace(_col(c), r"\\(.)", "$1")
+    return F.regexp_replace(_col(c), r"(?s)\\(.)", "$1")
 
 
 def sql_escape(c) -> Column:

@@ -15,9 +15,9 @@ from shelfwise.functions.text import name_key, sql_unescape
 from shelfwise.operators.numbering import number_rows
 
 # One field of a VALUES list: a quoted string with backslash escapes, or a bare
-# token. Possessive quantifiers keep matching linear on titles thousands of characters long.
-VALUE_TOKEN = r"'(?:[^'\\]++|\\.)*+'|[^,'\s][^,]*+"
-VALUES_BODY = r"VALUES\s*\((.*)\)\s*;?\s*$"
+# token; (?s) lets garbled text hold characters that count as line ends. Possessive quantifiers keep matching linear on titles thousands of characters long.
+VALUE_TOKEN = r"(?s)'(?:[^'\\]++|\\.)*+'|[^,'\s][^,]*+"
+VALUES_BODY = r"(?s)VALUES\s*\((.*)\)\s*;?\s*$"
 YEAR_PATTERN = r"^\s*-?[0-9]+\s*$"
 CATALOG_FIELDS = 8
 

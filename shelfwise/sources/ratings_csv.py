@@ -24,5 +24,12 @@ def write_ratings_csv(ratings: DataFrame, path: str) -> None:
 
 
 def read_ratings_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Read a prepared ratings file; ``header=True`` skips the first line of each file."""
-    return spark.read.csv(path, schema=RATINGS_SCHEMA, sep=";", header=header, quote='"')
+    """Read a prepared ratings file. ``header=True`` skips its first line: that of the first
+    part file only, as the others go on where it ends."""
+    def read(paths: str | list[str], skip: bool = False) -> DataFrame:
+        return spark.read.csv(paths, schema=RATINGS_SCHEMA, sep=";", header=skip, quote='"')
+
+    if not header:
+        return read(path)
+    first, *others = sorted(read(path).inputFiles()) or [path]
+    return read(first, skip=True).union(read(others)) if others else read(first, skip=True)
