@@ -68,3 +68,14 @@ def sql_unescape(c) -> Column:
 def sql_escape(c) -> Column:
     """Put a backslash before every backslash, single quote and double quote."""
     return F.regexp_replace(_col(c), r"([\\'\"])", r"\\$1")
+
+
+def isbn_key(col) -> Column:
+    """An ISBN without white space and hyphens, its letters A-Z in lower case."""
+    bare = F.regexp_replace(col, r"(?U)[\s-]+", "")
+    return F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def is_blank(col) -> Column:
+    """Whether text is empty or white space only."""
+    return ~F.col(col).rlike(r"(?U)\S")

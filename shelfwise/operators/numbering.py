@@ -8,7 +8,7 @@ total of the row counts of the blocks before it (a table of one row per block).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_WIDTH = 1 << 20
@@ -39,3 +39,20 @@ def number_rows(df: DataFrame, order_col: str, id_col: str, first: int = 1,
             .join(offsets, "_block")
             .withColumn(id_col, (start + F.col("_offset") + F.col("_pos") - 1))
             .drop("_block", "_pos", "_offset"))
+
+
+def number_sorted(df: DataFrame, order: list[Column], id_col: str, path: str) -> DataFrame:
+    """Add ``id_col`` = 1, 2, ... in any order that leaves no ties.
+
+    The rows are sorted across range partitions and stored at ``path`` (a new folder)
+    with their place in their partition; each partition is then offset by the rows
+    before it. So no task sees more than one partition, whatever the keys' spread."""
+    df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    # The upper bits of a monotonic ID are the partition, the lower 33 the row in it.
+    placed = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(offsets, "_part")
+            .withColumn(id_col, F.col("_offset") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_part", "_at", "_offset"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import (
-    finite_or_null, int32_or_null, strip_blanks, strip_blanks_and_quotes, strip_quotes,
+    finite_or_null, int32_or_null, isbn_key, strip_blanks, strip_blanks_and_quotes, strip_quotes,
 )
 
 # The header line of the ratings dump.
@@ -48,11 +48,26 @@ def build_ratings(dump: DataFrame, isbn_to_book: DataFrame, parsed: DataFrame |
     """Integer-keyed ratings: good dump lines with rating 0 dropped and the ISBN
     replaced by its book ID (exact match; unknown ISBNs dropped).
     ``parsed`` may pass in ``parse_rating_dump(dump)`` already computed."""
+    return rating_lines(dump, parsed).join(isbn_to_book, "isbn").select(
+        "user_id", F.col("book_id").cast("int"), "rating")
+
+
+def rating_lines(dump: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Good dump lines with a rating other than 0: line_no, user_id, isbn, rating."""
     parsed = parse_rating_dump(dump) if parsed is None else parsed
-    good = parsed.where(F.col("ok") & (F.col("rating") != 0))
-    return (good.join(isbn_to_book, "isbn")
-            .select(F.col("user_id").cast("int"), F.col("book_id").cast("int"),
-                    F.col("rating").cast("float")))
+    return (parsed.where(F.col("ok") & (F.col("rating") != 0))
+            .select("line_no", F.col("user_id").cast("int"), "isbn", F.col("rating").cast("float")))
+
+
+def match_respelled(lines: DataFrame, books: DataFrame) -> DataFrame:
+    """Rating lines whose ISBN the catalog lacks, with the newest book whose ISBN is
+    the same but for white space, hyphens and the case of A-Z (null if none).
+    Returns line_no, user_id, isbn, rating, book_id."""
+    unknown = lines.join(books.select("isbn"), "isbn", "left_anti")
+    spelled = (books.withColumn("_key", isbn_key("isbn")).where(F.col("_key") != "")
+               .groupBy("_key").agg(F.max("book_id").alias("book_id")))
+    return (unknown.withColumn("_key", isbn_key("isbn")).join(spelled, "_key", "left")
+            .select("line_no", "user_id", "isbn", "rating", F.col("book_id").cast("int")))
 
 
 def requested_isbns(dump: DataFrame) -> DataFrame:

@@ -118,10 +118,12 @@ def parse_login_payloads(spark: SparkSession, base: str) -> DataFrame:
     return acc.parse_login_payloads(inputs.login_attempts(spark, base))
 
 
-def login_check(spark: SparkSession, base: str) -> DataFrame:
-    """-1 unknown name, -2 wrong password, else the signed-in user ID, per attempt."""
+def login_check(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
+    """-1 unknown name, -2 wrong password, else the signed-in user ID, per attempt.
+    ``accounts`` may pass in the accounts as a later job left them."""
+    accounts = inputs.accounts(spark, base) if accounts is None else accounts
     logins = acc.parse_login_payloads(inputs.login_attempts(spark, base))
-    return acc.login_check(logins, inputs.accounts(spark, base))
+    return acc.login_check(logins, accounts)
 
 
 def match_credentials(spark: SparkSession, base: str) -> DataFrame:

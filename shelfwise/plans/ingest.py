@@ -28,6 +28,8 @@ LOG_REJECTS_SQL = f"WITH {LOGGED_CTE} SELECT value FROM log_typed WHERE NOT ok"
 TRAINING_RATINGS_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {HISTORY_CTE}
 SELECT user_id, book_id, rating FROM history UNION ALL SELECT user_id, book_id, rating FROM logged"""
 SEEN_BOOKS_SQL = f"WITH {LOGGED_CTE} SELECT DISTINCT user_id, book_id FROM logged"
+SEEN_BOOKS_WITH_HISTORY_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {HISTORY_CTE}
+SELECT user_id, book_id FROM history UNION SELECT user_id, book_id FROM logged"""
 BOOKS_BY_ID_SQL = f"""WITH {CATALOG_CTE}
 SELECT * FROM catalog WHERE book_id IN (SELECT book_id FROM recommendations)"""
 BOOKS_BY_ISBN_SQL = f"""WITH {CATALOG_CTE},
@@ -109,6 +111,11 @@ def seen_books(spark: SparkSession, base: str, exclude_history: bool = False) ->
     return rat.seen_books(inputs.logged(spark, base), history)
 
 
+def seen_books_with_history(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (user, book) pairs scored in the log or rated in history."""
+    return seen_books(spark, base, exclude_history=True)
+
+
 def books_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Catalog records of the books that stored recommendations point to."""
     return cat.books_by_id(inputs.catalog(spark, base), inputs.recommendations(spark, base))
