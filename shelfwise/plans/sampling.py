@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import recommendations as recs_op
 from shelfwise.operators import sampling
 from shelfwise.operators import submissions as sub
+from shelfwise.operators.catalog import BOOK_COLUMNS
 from shelfwise.plans import inputs
 from shelfwise.plans.reference_sql import CATALOG_CTE, LOGGED_CTE
 from shelfwise.plans.lists import SUBMITTERS_CTE
@@ -61,12 +62,15 @@ def home_page_books(spark: SparkSession, base: str, seed: int = DEFAULT_SEED, n:
     account without a stored list, the books of one random draw shared by all such accounts."""
     books, recs = inputs.catalog(spark, base), inputs.recommendations(spark, base)
     flags = recs_op.has_recommendations(inputs.accounts(spark, base), recs)
+    columns = ["user_id", "source", *BOOK_COLUMNS]
     stored = (recs.join(flags.where("has_recs").select("user_id"), "user_id", "left_semi")
-              .join(books, "book_id").select("user_id", F.lit("stored").alias("source"), "book_id"))
-    # One draw of at most n book IDs is shared by every account without a list.
-    drawn = [r.book_id for r in sampling.random_books(books, seed, n).select("book_id").collect()]
-    shared = F.array(*[F.lit(b) for b in drawn]) if drawn else F.array().cast("array<int>")
-    fresh = (flags.where(~F.col("has_recs"))
-             .select("user_id", F.lit("random").alias("source"), F.explode(shared).alias("book_id")))
-    return (stored.unionByName(fresh).join(books, "book_id")
-            .select("user_id", "source", "book_id", "isbn", "title", "author", "url"))
+              .join(books, "book_id").withColumn("source", F.lit("stored")).select(*columns))
+    # One draw of at most n books is shared by every account without a list, so its
+    # details go into the plan: joined by ID, all these accounts would meet in n tasks.
+    drawn = sampling.random_books(books, seed, n).select(*BOOK_COLUMNS).collect()
+    if not drawn:
+        return stored
+    shared = F.array(*[F.struct(*[F.lit(book[c]).cast(books.schema[c].dataType).alias(c) for c in BOOK_COLUMNS])
+                       for book in drawn])
+    fresh = flags.where(~F.col("has_recs")).select("user_id", F.lit("random").alias("source"), F.inline(shared))
+    return stored.unionByName(fresh)

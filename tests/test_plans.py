@@ -3,7 +3,8 @@ that moves a whole table into one partition, top-k limits applied per task."""
 
 import pytest
 
-from shelfwise.plans import accounts, ingest, lists, ranking, sampling, submissions
+from shelfwise.operators.submissions import resolve_submitters
+from shelfwise.plans import accounts, ingest, inputs, lists, ranking, sampling, submissions
 
 
 def plan_text(df, capsys, mode: str = "formatted") -> str:
@@ -39,3 +40,16 @@ def test_ranking_limits_rows_per_user_before_the_shuffle(spark, sf0001, capsys):
     text = plan_text(ranking.recommend_from_saved_model(spark, sf0001), capsys)
     assert "WindowGroupLimit" in text and "FlatMapCoGroupsInPandas" in text
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
+
+
+def test_shared_books_reach_accounts_without_a_join(spark, sf0001, capsys):
+    df = sampling.home_page_books(spark, sf0001)
+    random_part = df.where("source = 'random'")
+    assert random_part.count() > 0
+    assert "isbn" in df.columns and "regexp_extract_all" not in plan_text(random_part, capsys)
+
+
+def test_submissions_with_an_id_skip_the_name_join(spark, sf0001, capsys):
+    resolved = resolve_submitters(inputs.score_submissions(spark, sf0001), inputs.accounts(spark, sf0001))
+    tree = plan_text(resolved, capsys, "simple")
+    assert "Union" in tree and "isnull(user_id" in tree
