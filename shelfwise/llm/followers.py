@@ -27,7 +27,7 @@ END = b"\n"
 #: Word pairs that a model keeps. With more, those with the fewest customers are left to the parent.
 MAX_PAIRS = 1_000_000
 #: Word pairs that a task counts before it hands them on.
-_PORTION = 1 << 21
+_PORTION = 1 << 18
 _GROUPS = 64
 
 
