@@ -55,16 +55,16 @@ class Followers:
         return np.log10(share + self.rest[before] * chance[numbers])
 
 
-def _count_pairs(numbers: dict[bytes, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_pairs(numbers: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbouring frequent words in ``batches(text)``."""
-    def counted(gathered: list[np.ndarray]) -> pd.DataFrame:
+    def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
         pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *gathered]), return_counts=True)
-        return pd.DataFrame({"pair": pairs, "n": n})
+        return pa.record_batch({"pair": pairs, "n": n})
 
     size, gathered, total = len(numbers), [], 0
     for batch in batches:
         for text in batch["text"]:
-            words = [END, *spaced_words(text), END]
+            words = [END, *spaced_words(text.as_py()), END]
             at = np.fromiter(map(numbers.get, words, repeat(size)), np.int64, len(words))
             known = at < size
             gathered.append((at[:-1] << 32 | at[1:])[known[:-1] & known[1:]])
@@ -107,7 +107,7 @@ def fit_followers(texts: DataFrame, words: DataFrame, frequent: int, max_pairs:
     shared = spark.sparkContext.broadcast(numbers)
 
     path = run_dir(spark, "word-pairs")
-    (texts.mapInPandas(lambda batches: _count_pairs(shared.value, batches), "pair long, n long")
+    (texts.mapInArrow(lambda batches: _count_pairs(shared.value, batches), "pair long, n long")
      .groupBy("pair").agg(F.sum("n").alias("n")).filter("n > 1").write.parquet(path))
     kept = most_frequent(spark.read.parquet(path), max_pairs).withColumn("context", F.shiftright("pair", 32).cast("int"))
     of_context = kept.groupBy("context").agg(F.sum("n").alias("n")).toArrow()  # one row for each frequent word at most
