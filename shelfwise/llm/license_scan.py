@@ -57,17 +57,18 @@ def _words(text: str) -> Column:
 
 def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    licenses: tuple[License, ...] = LICENSES) -> DataFrame:
-    """For every row of ``docs``, its id and ``places``: an array of (label, start, share) with
-    the word, from 0, at which a licence's key phrase starts, and how much of the licence's
-    statement stands around it, weighted by the rarity of its words (0 to 1). Repeated rows
-    stay; null and empty texts have no places."""
+    """For every row of ``docs``, its id, ``n_words`` (how many words its text has) and ``places``:
+    an array of (label, start, share) with the word, from 0, at which a licence's key phrase
+    starts, and how much of the licence's statement stands around it, weighted by the rarity of
+    its words (0 to 1). Repeated rows stay; null and empty texts have no words and no places."""
     spark = docs.sparkSession
     statements = [(lic, (lic.text or lic.phrase).split(), lic.phrase.split()) for lic in licenses]
     vocabulary = {w for _, words, phrase in statements for w in (*phrase, *(w for w in words if w not in COMMON))}
-    numbered = F.transform(_words(text), lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    numbered = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
     indexed = F.filter(numbered, lambda hit: hit["word"].isin(sorted(vocabulary)))
     path = run_dir(spark, "license-words")
-    docs.select(F.col(doc_id).alias("id"), indexed.alias("hits")).write.parquet(path)
+    (docs.select(F.col(doc_id).alias("id"), _words(text).alias("words"))
+     .select("id", F.size("words").cast("long").alias("n_words"), indexed.alias("hits")).write.parquet(path))
     index = spark.read.parquet(path)
     # One row for each licence word at most comes back.
     seen = {r["word"]: r["count"] for r in index.select(F.explode(F.array_distinct("hits.word")).alias("word"))
@@ -77,7 +78,7 @@ def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     places = [_places_of(lic.label, words, phrase, rarity) for lic, words, phrase in statements] if seen else []
     none = F.array().cast("array<struct<label: string, start: int, share: double>>")
     found = F.when(F.size("hits") > 0, F.concat(none, *places)).otherwise(none)
-    return index.select(F.col("id").alias(doc_id), found.alias("places"))
+    return index.select(F.col("id").alias(doc_id), "n_words", found.alias("places"))
 
 
 def _places_of(label: str, words: list[str], phrase: list[str], rarity: dict[str, float]) -> Column:

@@ -43,7 +43,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
-    """Licences and rights claims in each document, and how complete the best statement is."""
+    """The number of words of each document, the licences and rights claims in it, and how complete
+    the best statement is."""
     found = license_places(read_table(spark, base, "documents"))
     base_labels = [notice.label for notice in NOTICES]
     notices = F.filter("places", lambda place: place["label"].isin(base_labels))
@@ -52,9 +53,9 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
 
     starts = F.transform(notices, lambda place: place["start"].cast("long"))
-    return found.select("doc_id", F.size(notices).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
-                        F.array_max(starts).alias("last_word"), joined(notices).alias("base_labels"),
-                        joined(F.col("places")).alias("labels"),
+    return found.select("doc_id", "n_words", F.size(notices).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        joined(notices).alias("base_labels"), joined(F.col("places")).alias("labels"),
                         F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"))
 
 
