@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,6 +39,10 @@ MARGIN_NAMES = frozenset(
     "cookies discussion disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted recommended related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
     "teaser toolbar widget".split())
+#: Names such as has-sidebar or no-comments tell what a part has or lacks, not what it is.
+STATE_WORDS = frozenset("has have hide is no not show with without".split())
+#: Words of running text that are enough for the main text of a page.
+ENOUGH = 100
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "margin")
 #: Blocks labelled by hand: FEATURES (links are shares of words), then 1 for article text.
@@ -62,7 +67,12 @@ class Block:
     words: int = 0
     linked: int = 0
     article: bool = False
-    margin: bool = False
+    marks: tuple[int, ...] = ()  # the margin parts around it; 0 for those that never hold the main text
+
+    @property
+    def running(self) -> int:
+        """Words outside links, if they are the larger part."""
+        return self.words - self.linked if 2 * self.linked < self.words else 0
 
     def features(self) -> tuple[float, float]:
         return self.words, self.linked / self.words if self.words else 0.0
@@ -91,12 +101,35 @@ def grow_tree(table: np.ndarray, label: np.ndarray, depth: int = 6):
     return feature, threshold, grow_tree(table[low], label[low], depth - 1), grow_tree(table[~low], label[~low], depth - 1)
 
 
+def _part_names(attributes: str) -> set[str]:
+    """The words of the names in a tag's class, id and role, without names that tell a state."""
+    names = (_WORD.findall(name) for value in _NAMES.findall(attributes) for name in value.lower().split())
+    return {word for words in names if STATE_WORDS.isdisjoint(words) for word in words}
+
+
+def _unmark_wrappers(blocks: list[Block]) -> None:
+    """Where margin parts leave a page without main text, those that hold it are wrappers: lift their marks."""
+    while True:
+        free = [b for b in blocks if not b.marks]
+        if any(b.article for b in free) or sum(b.running for b in free) >= ENOUGH:
+            return
+        held = Counter()
+        for b in blocks:
+            if 0 not in b.marks:
+                held.update(dict.fromkeys(b.marks, b.running + ENOUGH * b.article))
+        wrapper = max(held, key=lambda mark: (held[mark], -mark), default=0)
+        if held[wrapper] < ENOUGH:
+            return
+        for b in blocks:
+            b.marks = tuple(mark for mark in b.marks if mark != wrapper)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded. Comments, scripts,
     styles, the title and other raw elements are no text; elements left open end with the page."""
     blocks, block = [], Block()
-    open_parts: list[tuple[str, bool, bool]] = []  # containers: tag, inside an article, inside a margin part
-    links = 0
+    open_parts: list[tuple[str, bool, tuple[int, ...]]] = []  # containers: tag, inside an article, margin parts around
+    links = marked = 0
     for token in _TOKEN.finditer(page):
         text, tag = token[5], (token[3] or "").lower()
         if text is not None:
@@ -110,7 +143,7 @@ def text_blocks(page: str) -> list[Block]:
             links = 0 if token[2] else 1
         if tag in INLINE and tag not in CONTAINERS or token[1] or not tag:
             continue
-        names = set() if token[2] else {w for n in _NAMES.findall(token[4]) for w in _WORD.findall(n.lower())}
+        names = set() if token[2] else _part_names(token[4])
         if tag == "span" and not names & MARGIN_NAMES and not any(t == "span" for t, _, _ in open_parts):
             continue
         if tag == "br":
@@ -124,13 +157,20 @@ def text_blocks(page: str) -> list[Block]:
                 if at is not None:
                     del open_parts[at:]
             elif not token[4].endswith("/"):
-                _, article, margin = open_parts[-1] if open_parts else ("", False, False)
-                margin |= (tag in MARGIN_TAGS and not (tag == "header" and article)) or tag != "body" and bool(names & MARGIN_NAMES)
-                open_parts.append((tag, article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES), margin))
+                _, article, marks = open_parts[-1] if open_parts else ("", False, ())
+                if tag in MARGIN_TAGS and tag != "form" and not (tag == "header" and article):
+                    marks = (0,)
+                elif 0 not in marks and (tag == "form" or tag != "body" and names & MARGIN_NAMES):
+                    marked += 1
+                    marks = (*marks, marked)
+                open_parts.append((tag, article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES), marks))
         links = 0
-        _, article, margin = open_parts[-1] if open_parts else ("", False, False)
-        block = Block(article=article, margin=margin)
-    return [*blocks, block] if block.words else blocks
+        _, article, marks = open_parts[-1] if open_parts else ("", False, ())
+        block = Block(article=article, marks=marks)
+    if block.words:
+        blocks.append(block)
+    _unmark_wrappers(blocks)
+    return blocks
 
 
 def article_text(page: str | None, tree) -> str:
@@ -140,7 +180,7 @@ def article_text(page: str | None, tree) -> str:
     sides = [edge, *(b.features() for b in blocks), edge]
     kept = []
     for i, block in enumerate(blocks):
-        row = (*sides[i + 1], *sides[i], *sides[i + 2], block.article, block.margin)
+        row = (*sides[i + 1], *sides[i], *sides[i + 2], block.article, bool(block.marks))
         node = tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] < node[1] else node[3]
