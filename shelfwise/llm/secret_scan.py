@@ -45,7 +45,7 @@ RULES = (
     Rule("slack", rb"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", rb"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
-    Rule("url_login", rb"[a-z][a-z0-9+]{1,10}://[^\s:/@]{1,64}:[^\s:/@]{1,64}@"),
+    Rule("url_login", rb"[a-z][a-z0-9+]{1,10}://[^\s:/@]*+:[^\s:/@]++@"),
 )
 
 
