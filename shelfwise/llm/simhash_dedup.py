@@ -23,6 +23,8 @@ from shelfwise.llm.words import spaced_words
 from shelfwise.session import run_dir
 
 SEED = 42
+#: The column that tells rows apart while copies are dropped.
+_ROW = "near_duplicate_row"
 
 
 def fingerprint_of(text: bytes | None, shingle: int) -> int:
@@ -112,8 +114,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, with all
-    its columns. Rows that repeat a kept id all stay; rows without an id stay."""
-    groups = near_duplicates(docs.select(doc_id, text), doc_id, text, shingle, max_bits)
-    copies = groups.filter(F.col(doc_id) != F.col("component_id")).select(doc_id)
-    return docs.join(copies, doc_id, "left_anti")
+    """Keep one document of each group of near duplicates, with all its columns: the one with
+    the smallest id, and the first of them if that is repeated. One without an id stays only
+    where no other has one."""
+    path = run_dir(docs.sparkSession, "numbered-documents")
+    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(numbered.select(_ROW, text), _ROW, text, shingle, max_bits).select(_ROW, "component_id")
+    order = F.struct(F.col("id").isNull(), "id", _ROW)
+    first = (groups.join(numbered.select(_ROW, F.col(doc_id).alias("id")), _ROW)
+             .groupBy("component_id").agg(F.min(order)[_ROW].alias(_ROW)))
+    copies = groups.join(first, _ROW, "left_anti").select(_ROW)
+    return numbered.join(copies, _ROW, "left_anti").drop(_ROW)
