@@ -16,8 +16,11 @@ from shelfwise.llm.license_scan import NOTICES, license_places
 from shelfwise.llm.packing import pack, word_tokens
 from shelfwise.llm.quality_classifier import Network, fit_quality, quality_score
 from shelfwise.llm.secret_scan import secret_spans
+from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.simhash_dedup import near_duplicates
+from shelfwise.llm.source_divergence import source_divergence
 from shelfwise.llm.url_filter import judge_urls
+from shelfwise.plans.locations import output_dir
 from shelfwise.sources.tables import read_table
 
 
@@ -118,3 +121,20 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_shards(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
+    """The shard of each document, and its place there. Shards hold near equal numbers of bytes."""
+    text = F.col("text").cast("binary")
+    records = read_table(spark, base, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"), F.xxhash64("text").alias("text_key"))
+    placed = assign_shards(records, shards, key="text_key", record_id="doc_id", size="size",
+                           map_path=output_dir(spark, base, "shard-map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(read_table(spark, base, "documents"))

@@ -14,12 +14,20 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ALPHANUMERIC = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+#: Lower-cases A-Z and turns every other ASCII character but a-z into a space.
+_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
 
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-case runs of ASCII letters, digits and characters beyond ASCII; none for null."""
     return text.translate(_ALPHANUMERIC).split() if text else []
 
 
+def letter_words(text: bytes | None) -> list[bytes]:
+    """Lower-case runs of ASCII letters and characters beyond ASCII; none for null."""
+    return text.translate(_LETTERS).split() if text else []
+
+
 def plain_word_bytes(text: bytes) -> bytes:
     """``text`` with everything but its ``plain_words`` blanked out, byte for byte in place."""
     return text.translate(_ALPHANUMERIC)
