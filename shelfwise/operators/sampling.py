@@ -77,26 +77,23 @@ def sample_unrated(users: DataFrame, n_books: int, seen: DataFrame, seed: int, n
             .select("user_id", (F.col("r") + F.col("_shift")).cast("int").alias("book_id")))
 
 
-def unrated_books(users: DataFrame, n_books: int, seen: DataFrame) -> DataFrame:
-    """Catalog book IDs each user has not scored (an alias of ``candidate_pairs``,
-    the set difference of the catalog and the user's seen books)."""
-    return candidate_pairs(users, n_books, seen)
+def unrated_ranges(users: DataFrame, n_books: int, seen: DataFrame) -> DataFrame:
+    """The catalog books 1..n that each user has not scored, as the longest ranges of consecutive
+    IDs (user_id, first_book_id, last_book_id). Their number follows a user's scores, not the
+    catalog: each scored book ends a range at most."""
+    ids = users.select(F.col("user_id").cast("int")).distinct()
+    seen_cat = seen_in_catalog(seen, n_books).join(ids, "user_id", "left_semi")
+    # A book beyond either end of the catalog closes the first and the last range.
+    ends = ids.select("user_id", F.explode(F.array(F.lit(0), F.lit(n_books + 1))).alias("book_id"))
+    before = F.lag("book_id").over(Window.partitionBy("user_id").orderBy("book_id"))
+    return (seen_cat.union(ends).select("user_id", (before + 1).alias("first_book_id"), (F.col("book_id") - 1).alias("last_book_id"))
+            .where("first_book_id <= last_book_id"))
 
 
 def candidate_pairs(users: DataFrame, n_books: int, seen: DataFrame) -> DataFrame:
-    """Every (user, catalog book) the user has not scored, built from the gaps
-    between its seen books; gaps are cut into pieces of at most CHUNK_BOOKS IDs
-    that are spread over tasks before being expanded."""
-    ids = users.select(F.col("user_id").cast("int")).distinct()
-    seen_cat = seen_in_catalog(seen, n_books).join(ids, "user_id", "left_semi")
-    per_user = Window.partitionBy("user_id").orderBy("book_id")
-    inner = (seen_cat.withColumn("_prev", F.lag("book_id").over(per_user))
-             .select("user_id", (F.coalesce("_prev", F.lit(0)) + 1).alias("lo"),
-                     (F.col("book_id") - 1).alias("hi")))
-    last = seen_cat.groupBy("user_id").agg((F.max("book_id") + 1).alias("lo")).withColumn("hi", F.lit(n_books))
-    untouched = (ids.join(seen_cat.select("user_id").distinct(), "user_id", "left_anti")
-                 .select("user_id", F.lit(1).alias("lo"), F.lit(n_books).alias("hi")))
-    gaps = inner.unionByName(last).unionByName(untouched).where(F.col("lo") <= F.col("hi"))
+    """Every (user, catalog book) the user has not scored: the unrated ranges, cut into
+    pieces of at most CHUNK_BOOKS IDs that are spread over tasks before being expanded."""
+    gaps = unrated_ranges(users, n_books, seen).toDF("user_id", "lo", "hi")
     piece = F.explode(F.sequence(F.lit(0), F.floor((F.col("hi") - F.col("lo")) / CHUNK_BOOKS).cast("int")))
     pieces = (gaps.select("user_id", "lo", "hi", piece.alias("_p"))
               .select("user_id", (F.col("lo") + F.col("_p") * CHUNK_BOOKS).alias("lo"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import accounts as acc
 from shelfwise.plans import inputs
-from shelfwise.plans.locations import new_snapshot_dir, write_parquet
+from shelfwise.streaming.registration import register_batch
 
 # Reference SQL pieces: the database's text comparison, and JSON body fields.
 _KEY = "rtrim(lower({0}), ' ')"
@@ -87,15 +87,11 @@ FROM parsed p JOIN accounts a
 """
 
 
-def register_users(spark: SparkSession, base: str) -> DataFrame:
-    """Decide every sign-up request; accepted users are appended to the accounts
-    store (a new file set beside the accounts table). Returns the outcomes."""
-    outcomes, new_accounts = acc.register_users(inputs.signup_requests(spark, base),
-                                                inputs.accounts(spark, base))
-    folder = new_snapshot_dir(spark, base, "registration")
-    outcomes = write_parquet(outcomes, f"{folder}/outcomes")
-    new_accounts.write.mode("append").parquet(f"{folder}/accounts_added")
-    return outcomes
+def register_users(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
+    """Decide every sign-up request and add the accepted users to the accounts. Returns the
+    outcomes. The requests are one batch; a rerun replaces what it added."""
+    return register_batch(inputs.signup_requests(spark, base), inputs.accounts(spark, base, appended=False),
+                          inputs.appended_dir(spark, base), batch_id)
 
 
 def user_exists(spark: SparkSession, base: str) -> DataFrame:
@@ -120,7 +116,7 @@ def parse_login_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 def login_check(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
     """-1 unknown name, -2 wrong password, else the signed-in user ID, per attempt.
-    ``accounts`` may pass in the accounts as a later job left them."""
+    ``accounts`` may pass in other accounts than the table's."""
     accounts = inputs.accounts(spark, base) if accounts is None else accounts
     logins = acc.parse_login_payloads(inputs.login_attempts(spark, base))
     return acc.login_check(logins, accounts)

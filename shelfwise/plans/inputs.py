@@ -9,8 +9,23 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import ratings as rat
+from shelfwise.plans.locations import output_dir
+from shelfwise.sources.batches import read_batches
 from shelfwise.sources.tables import read_table
 
+#: Session setting: whether jobs also read the accounts and scores that earlier jobs added.
+APPENDED = "spark.shelfwise.appended"
+
+
+def appended_dir(spark: SparkSession, base: str) -> str:
+    """Where jobs over these tables add accounts and scores, batch by batch. Streams may write
+    there, too."""
+    return output_dir(spark, base, "appended")
+
+
+def _reads_appended(spark: SparkSession, appended: bool | None) -> bool:
+    return spark.conf.get(APPENDED, "false") == "true" if appended is None else appended
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table stored in fewer splits than the session has cores (a single
@@ -28,14 +43,18 @@ def rating_dump(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, "rating_dump").select("line_no", "value"))
 
 
-def log_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of the submitted-scores log; a log that does not exist yet is empty."""
+def log_lines(spark: SparkSession, base: str, appended: bool | None = None) -> DataFrame:
+    """Lines of the submitted-scores log; a log that does not exist yet is empty. ``appended``:
+    also those that jobs added (by default as the session's setting says)."""
     try:
-        return spread(read_table(spark, base, "rating_log").select("value"))
+        lines = spread(read_table(spark, base, "rating_log").select("value"))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], "value string")
-        raise
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        lines = spark.createDataFrame([], "value string")
+    if _reads_appended(spark, appended):
+        lines = lines.union(read_batches(spark, appended_dir(spark, base), "log", "value string", fmt="text").select("value"))
+    return lines
 
 
 def catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -47,13 +66,18 @@ def history(spark: SparkSession, base: str, books: DataFrame | None = None) -> D
     return rat.build_ratings(rating_dump(spark, base), cat.isbn_index(books))
 
 
-def logged(spark: SparkSession, base: str) -> DataFrame:
-    return rat.read_rating_log(log_lines(spark, base))
+def logged(spark: SparkSession, base: str, appended: bool | None = None) -> DataFrame:
+    return rat.read_rating_log(log_lines(spark, base, appended))
 
 
-def accounts(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "accounts").select(
-        F.col("user_id").cast("int").alias("user_id"), "user_name", "credential")
+def accounts(spark: SparkSession, base: str, appended: bool | None = None) -> DataFrame:
+    """The accounts; with ``appended`` also those that registration jobs added."""
+    columns = [F.col("user_id").cast("int").alias("user_id"), "user_name", "credential"]
+    given = read_table(spark, base, "accounts").select(*columns)
+    if not _reads_appended(spark, appended):
+        return given
+    return given.union(read_batches(spark, appended_dir(spark, base), "accounts_added",
+                                    "user_id int, user_name string, credential string").select(*columns))
 
 
 def recommendations(spark: SparkSession, base: str) -> DataFrame:

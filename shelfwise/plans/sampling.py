@@ -27,6 +27,16 @@ SELECT s.user_id, c.book_id FROM submitters s CROSS JOIN (SELECT DISTINCT book_i
 WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.user_id = s.user_id AND l.book_id = c.book_id)"""
 
 
+UNRATED_RANGES_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {SUBMITTERS_CTE},
+unrated AS (
+    SELECT s.user_id, c.book_id, c.book_id - row_number() OVER (PARTITION BY s.user_id ORDER BY c.book_id) AS island
+    FROM submitters s CROSS JOIN catalog c
+    WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.user_id = s.user_id AND l.book_id = c.book_id)
+)
+SELECT user_id, CAST(min(book_id) AS INTEGER) AS first_book_id, CAST(max(book_id) AS INTEGER) AS last_book_id
+FROM unrated GROUP BY user_id, island"""
+
+
 def _catalog_size(books: DataFrame) -> int:
     return books.count()
 
@@ -50,6 +60,12 @@ def sample_books_to_rate(spark: SparkSession, base: str, seed: int = DEFAULT_SEE
     return picked.join(books, "book_id").select("user_id", "book_id", "isbn", "title", "author", "url")
 
 
+def unrated_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """The ranges of catalog book IDs that each submitter has not scored yet."""
+    kept = sub.submit_ratings(inputs.score_submissions(spark, base), inputs.accounts(spark, base))
+    return sampling.unrated_ranges(kept, _catalog_size(inputs.catalog(spark, base)), inputs.logged(spark, base))
+
+
 def candidate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every catalog book each submitter of this batch has not scored yet."""
     books = inputs.catalog(spark, base)

@@ -1,4 +1,7 @@
-"""Reading the per-batch folders that the streaming jobs write."""
+"""Tables to which jobs and streams add rows batch by batch.
+
+Each batch has a folder of its own, ``<part>/batch_id=<n>``, which a rerun of that batch
+replaces. So no batch counts twice, and all of them together are read as one table."""
 
 from __future__ import annotations
 

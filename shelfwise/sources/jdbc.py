@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
@@ -30,9 +29,3 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, properties=dict(properties or {}))
-
-
-def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Project a scanned table to ``columns`` whatever case the database reports."""
-    lower = {c.lower(): c for c in df.columns}
-    return df.select(*[F.col(lower[c.lower()]).alias(c) for c in columns])

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import ranking
 from shelfwise.operators import ratings as rat
-from shelfwise.streaming.batches import batch_path, read_batches
+from shelfwise.sources.batches import batch_path, read_batches
 from shelfwise.streaming.scores import appended_log_rows, log_submission_batch
 
 LIST_SCHEMA = "user_id int, book_id int, score float"
