@@ -24,6 +24,7 @@ _TOKEN = re.compile(
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[a-z/!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_OPEN, _STAND_IN = re.compile("<(?!!--)"), "\ufdd0"
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -33,14 +34,19 @@ CONTAINERS = frozenset("article aside body button dialog div dl fieldset figure
 ARTICLE_TAGS = frozenset(("article", "main"))
 MARGIN_TAGS = frozenset("aside button dialog footer form header iframe menu nav object select".split())
 ARTICLE_NAMES = frozenset(("article", "articlebody", "main", "story", "entry", "post"))
-#: Words in the class, id or role of page parts that are no article text.
+#: Words in the class, id or role of page parts that are never article text: adverts, notices, reader comments.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert advertisement adverts comment commentarea commentform commentlist comments commentsection consent "
+    "cookie cookies discussion disqus gdpr newsletter notice notices popup promo promoted replies reply respond sponsor "
+    "sponsored subscribe".split())
+#: Words of other parts beside the article. Pages also use them for wrappers of the whole page.
 MARGIN_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
-    "cookies discussion disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup "
-    "promo promoted recommended related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
-    "teaser toolbar widget".split())
-#: Names such as has-sidebar or no-comments tell what a part has or lacks, not what it is.
-STATE_WORDS = frozenset("has have hide is no not show with without".split())
+    "banner breadcrumb breadcrumbs contentinfo footer menu modal nav navbar navigation pagination recommended related "
+    "share sharing sidebar social teaser toolbar widget".split())
+#: Names such as has-sidebar or comments-open tell what a part has or lacks, not what it is.
+STATE_WORDS = frozenset("closed disabled enabled has have hide is no not open show with without".split())
+#: Margin parts inside each other that are told apart.
+DEEPEST = 8
 #: Words of running text that are enough for the main text of a page.
 ENOUGH = 100
 
@@ -56,8 +62,12 @@ LABELLED_BLOCKS = """
  60 0.0   8 0.0  70 0.0 0 0 1 | 90 0.0  80 0.0  90 0.1 0 0 1 | 35 0.1  60 0.0  45 0.0 0 0 1 |120 0.2   5 0.0   6 1.0 0 0 1
  25 0.0  70 0.0   4 1.0 0 0 1 | 50 0.0   3 1.0   0 0.0 0 0 1 |  7 0.0  70 0.0  80 0.0 0 0 1 | 10 0.1  40 0.0  55 0.0 0 0 1
   4 1.0   3 1.0   5 1.0 0 0 0 |  3 1.0   0 0.0   4 1.0 0 0 0 |  6 0.8  80 0.0   5 1.0 0 0 0 |  2 1.0   4 1.0  70 0.0 0 0 0
-  5 0.0   3 1.0   4 1.0 0 0 0 |  8 0.0   0 0.0   2 1.0 0 0 0 |  9 0.0   6 0.5   7 0.0 0 0 0 |  6 0.1   9 0.0   0 0.0 0 0 0
- 40 0.9   5 1.0   6 1.0 0 0 0 | 25 0.8  60 0.0  10 1.0 0 0 0 | 70 0.9   8 0.0  80 0.0 0 0 0 |  3 0.0   8 0.0   5 0.0 0 0 0
+  5 0.0   3 1.0   4 1.0 0 0 0 |  8 0.0   0 0.0   2 1.0 0 0 0 |  2 0.0   5 1.0   3 1.0 0 0 0 |  3 0.0   0 0.0   6 1.0 0 0 0
+  6 0.0   0 0.0   0 0.0 0 0 1 | 10 0.0   0 0.0   9 0.0 0 0 1 |  9 0.0  10 0.0   0 0.0 0 0 1 |  5 0.0   6 0.0   7 0.0 0 0 1
+ 30 0.0   5 0.0   4 1.0 1 0 1 |  6 0.0   0 0.0   3 1.0 1 0 1 |  8 0.0  12 0.0  10 1.0 1 0 1 |  4 0.0   2 1.0   3 1.0 1 0 1
+  3 0.0   3 0.0   1 1.0 0 0 1 |  4 0.0   5 0.0   2 1.0 0 0 1 | 12 0.0   2 0.0   9 1.0 0 0 1 |  7 0.0  30 0.0   6 1.0 0 0 1
+  4 0.0   3 1.0   8 0.0 0 0 1 |  6 0.0   9 0.0   4 1.0 0 0 1 |  2 0.0   5 0.0   0 0.0 0 0 1 |  8 0.2   7 0.0   5 0.1 0 0 1
+ 40 0.9   5 1.0   6 1.0 0 0 0 | 25 0.8  60 0.0  10 1.0 0 0 0 | 70 0.9   8 0.0  80 0.0 0 0 0 |  3 0.0   4 1.0   5 1.0 0 0 0
 """
 
 
@@ -124,16 +134,23 @@ def _unmark_wrappers(blocks: list[Block]) -> None:
             b.marks = tuple(mark for mark in b.marks if mark != wrapper)
 
 
+def _without_open_tags(page: str) -> str:
+    """The page with a stand-in for each < that no > follows: it begins no tag, and need not be tried."""
+    end = page.rfind(">") + 1
+    return page[:end] + _OPEN.sub(_STAND_IN, page[end:])
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with character references decoded. Comments, scripts,
     styles, the title and other raw elements are no text; elements left open end with the page."""
     blocks, block = [], Block()
     open_parts: list[tuple[str, bool, tuple[int, ...]]] = []  # containers: tag, inside an article, margin parts around
+    opened: Counter[str] = Counter()
     links = marked = 0
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(_without_open_tags(page)):
         text, tag = token[5], (token[3] or "").lower()
         if text is not None:
-            text = html.unescape(text)
+            text = html.unescape(text.replace(_STAND_IN, "<"))
             count = len(text.split())
             block.parts.append(text)
             block.words += count
@@ -144,7 +161,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag in INLINE and tag not in CONTAINERS or token[1] or not tag:
             continue
         names = set() if token[2] else _part_names(token[4])
-        if tag == "span" and not names & MARGIN_NAMES and not any(t == "span" for t, _, _ in open_parts):
+        if tag == "span" and not names & (MARGIN_NAMES | FOREIGN_NAMES) and not opened["span"]:
             continue
         if tag == "br":
             block.parts.append(" ")
@@ -153,20 +170,23 @@ def text_blocks(page: str) -> list[Block]:
             blocks.append(block)
         if tag in CONTAINERS:
             if token[2]:
-                at = next((i for i in range(len(open_parts) - 1, -1, -1) if open_parts[i][0] == tag), None)
-                if at is not None:
-                    del open_parts[at:]
+                while opened[tag]:  # what was left open inside ends, too
+                    ended = open_parts.pop()[0]
+                    opened[ended] -= 1
+                    if ended == tag:
+                        break
             elif not token[4].endswith("/"):
                 _, article, marks = open_parts[-1] if open_parts else ("", False, ())
-                if tag in MARGIN_TAGS and tag != "form" and not (tag == "header" and article):
+                if tag in MARGIN_TAGS and tag != "form" and not (tag == "header" and article) or tag != "body" and names & FOREIGN_NAMES:
                     marks = (0,)
-                elif 0 not in marks and (tag == "form" or tag != "body" and names & MARGIN_NAMES):
+                elif 0 not in marks and len(marks) < DEEPEST and (tag == "form" or tag != "body" and names & MARGIN_NAMES):
                     marked += 1
                     marks = (*marks, marked)
+                opened[tag] += 1
                 open_parts.append((tag, article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES), marks))
         links = 0
         _, article, marks = open_parts[-1] if open_parts else ("", False, ())
-        block = Block(article=article, marks=marks)
+        block = Block(article=article, marks=(0,) if tag not in CONTAINERS and tag != "html" and names & FOREIGN_NAMES else marks)
     if block.words:
         blocks.append(block)
     _unmark_wrappers(blocks)
