@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.vectors import dot
 from shelfwise.operators import ranking
 from shelfwise.operators import ratings as rat
-from shelfwise.operators.fold_in import fold_in
+from shelfwise.operators.fold_in import explain, fold_in
 from shelfwise.operators.popularity import most_rated_unseen
 from shelfwise.plans import inputs
 from shelfwise.plans.locations import new_snapshot_dir
@@ -166,6 +166,11 @@ def fold_in_new_readers(spark: SparkSession, base: str, k: int = 10) -> DataFram
     return ranking.top_scores(fold_in(scored, factors), books, rat.seen_books(scored), k=k, decimals=6)
 
 
+def explain_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """For every stored recommendation the book among those the user scored that speaks most for it."""
+    return explain(inputs.recommendations(spark, base), inputs.logged(spark, base), inputs.book_factors(spark, base))
+
+
 def score_stored_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every stored recommendation with the saved model's score beside it."""
     scored = ranking.score_pairs(inputs.recommendations(spark, base),

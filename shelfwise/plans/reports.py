@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators import accounts as acc
 from shelfwise.operators import ratings as rat
 from shelfwise.operators import submissions as sub
+from shelfwise.operators.offsets import rating_offsets
 from shelfwise.plans import inputs
+from shelfwise.plans.accounts import LOGIN_CHECK_SQL, REGISTER_USERS_SQL
+from shelfwise.plans.locations import new_snapshot_dir
 from shelfwise.plans.reference_sql import CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
 from shelfwise.plans.submissions import SCREENED_SUBMISSIONS_CTE
 
+#: The counts of ``daily_activity``.
+ACTIVITIES = ["signups", "signups_refused", "logins", "logins_failed", "submissions", "scores"]
+
 BOOK_RATING_STATS_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {HISTORY_CTE},
 training AS (SELECT user_id, book_id, rating FROM history UNION ALL SELECT user_id, book_id, rating FROM logged),
 stats AS (
@@ -78,3 +87,52 @@ def user_activity_report(spark: SparkSession, base: str) -> DataFrame:
               .join(per_user, "user_id", "left").join(pairs, "user_id", "left"))
     return joined.select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
                          "last_submitted_at")
+
+
+DAILY_ACTIVITY_SQL = f"""WITH {SCREENED_SUBMISSIONS_CTE},
+registered AS ({REGISTER_USERS_SQL}),
+checked AS ({LOGIN_CHECK_SQL}),
+events AS (
+    SELECT requested_at AS moment, CASE WHEN accepted THEN 'signups' ELSE 'signups_refused' END AS kind, NULL AS user_id
+    FROM registered JOIN signup_requests USING (request_id)
+    UNION ALL
+    SELECT attempted_at, CASE WHEN result > 0 THEN 'logins' ELSE 'logins_failed' END, CASE WHEN result > 0 THEN result END
+    FROM checked JOIN login_attempts USING (attempt_id)
+    UNION ALL SELECT submitted_at, 'submissions', NULL FROM screened
+    UNION ALL SELECT s.submitted_at, 'scores', p.user_id FROM submitted p JOIN screened s USING (submission_id)
+)
+SELECT CAST(timezone('UTC', moment) AS DATE) AS day, {', '.join(f"count(*) FILTER (WHERE kind = '{k}') AS {k}" for k in ACTIVITIES)},
+       count(DISTINCT user_id) AS active_users
+FROM events GROUP BY day"""
+
+
+def daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of their own time: sign-ups, logins and submissions, those refused, the
+    score pairs kept, and the users who signed in or scored."""
+    signups, attempts = inputs.signup_requests(spark, base), inputs.login_attempts(spark, base)
+    known = inputs.accounts(spark, base)
+    outcomes = acc.register_users(signups, inputs.accounts(spark, base, appended=False))[0]
+    checked = acc.login_check(acc.parse_login_payloads(attempts), known)
+    screened = sub.screen_submissions(inputs.score_submissions(spark, base), known)
+    kept = sub.submission_pairs(screened).where("ok").select("submission_id", "user_id")
+    signed_in = F.col("result") > 0
+
+    def events(rows: DataFrame, at: str, kind: Column, user: Column | None = None) -> DataFrame:
+        return rows.select(F.to_date(at).alias("day"), kind.alias("kind"),
+                           (F.lit(None) if user is None else user).cast("int").alias("user_id"))
+
+    every = [events(outcomes.join(signups.select("request_id", "requested_at"), "request_id"), "requested_at",
+                    F.when(F.col("accepted"), "signups").otherwise("signups_refused")),
+             events(checked.join(attempts.select("attempt_id", "attempted_at"), "attempt_id"), "attempted_at",
+                    F.when(signed_in, "logins").otherwise("logins_failed"), F.when(signed_in, F.col("result"))),
+             events(screened, "submitted_at", F.lit("submissions")),
+             events(kept.join(screened.select("submission_id", "submitted_at"), "submission_id"), "submitted_at",
+                    F.lit("scores"), F.col("user_id"))]
+    return reduce(DataFrame.union, every).groupBy("day").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ACTIVITIES), F.count_distinct("user_id").alias("active_users"))
+
+
+def adjusted_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's and book's mean rating, plain and without the other side's share in it."""
+    training = rat.training_ratings(inputs.history(spark, base), inputs.logged(spark, base))
+    return rating_offsets(training, new_snapshot_dir(spark, base, "rating_offsets"))
