@@ -10,13 +10,29 @@ from pyspark.sql import functions as F
 from shelfwise.operators import accounts as acc
 from shelfwise.operators import ratings as rat
 from shelfwise.operators import submissions as sub
+from shelfwise.operators.co_reading import read_together
 from shelfwise.operators.offsets import rating_offsets
 from shelfwise.plans import inputs
 from shelfwise.plans.accounts import LOGIN_CHECK_SQL, REGISTER_USERS_SQL
-from shelfwise.plans.locations import new_snapshot_dir
+from shelfwise.plans.locations import new_snapshot_dir, write_parquet
 from shelfwise.plans.reference_sql import CATALOG_CTE, HISTORY_CTE, LOGGED_CTE
 from shelfwise.plans.submissions import SCREENED_SUBMISSIONS_CTE
 
+BOOKS_READ_TOGETHER_SQL = f"""WITH {CATALOG_CTE}, {LOGGED_CTE}, {HISTORY_CTE},
+seen AS (SELECT user_id, book_id FROM history UNION SELECT user_id, book_id FROM logged),
+known AS (SELECT * FROM seen WHERE book_id IN (SELECT book_id FROM catalog)),
+readers AS (SELECT book_id, count(*) AS n FROM known GROUP BY book_id),
+shared AS (
+    SELECT a.book_id, b.book_id AS other_id, count(*) AS common
+    FROM known a JOIN known b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY ALL HAVING count(*) >= 2
+),
+ranked AS (
+    SELECT s.*, s.common / (a.n + b.n - s.common) AS overlap,
+           row_number() OVER (PARTITION BY s.book_id ORDER BY s.common / (a.n + b.n - s.common) DESC, s.other_id) AS rank
+    FROM shared s JOIN readers a ON a.book_id = s.book_id JOIN readers b ON b.book_id = s.other_id
+)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, other_id, common, overlap FROM ranked WHERE rank <= 10"""
+
 #: The counts of ``daily_activity``.
 ACTIVITIES = ["signups", "signups_refused", "logins", "logins_failed", "submissions", "scores"]
 
@@ -132,6 +148,14 @@ def daily_activity(spark: SparkSession, base: str) -> DataFrame:
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ACTIVITIES), F.count_distinct("user_id").alias("active_users"))
 
 
+def books_read_together(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For every catalog book the others that share most of its readers, from history and log."""
+    books = inputs.catalog(spark, base)
+    seen = rat.seen_books(inputs.logged(spark, base), inputs.history(spark, base, books)).join(
+        books.select("book_id"), "book_id", "left_semi")
+    return read_together(write_parquet(seen, f"{new_snapshot_dir(spark, base, 'read_together')}/seen"), k)
+
+
 def adjusted_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Every user's and book's mean rating, plain and without the other side's share in it."""
     training = rat.training_ratings(inputs.history(spark, base), inputs.logged(spark, base))
