@@ -30,7 +30,8 @@ MAX_OPTIONS = 64
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is matched against UTF-8 bytes; ``accept`` may refuse a match afterwards."""
+    """``pattern`` is matched against UTF-8 bytes; ``accept`` may refuse a match afterwards. The secret
+    is the group of that name, or else the whole match."""
     kind: str
     pattern: bytes
     accept: Callable[[re.Match], bool] = lambda match: True
@@ -43,7 +44,9 @@ RULES = (
     Rule("hex", rb"[0-9a-f]{32,}"),
     Rule("github", rb"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", rb"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("jwt", rb"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Only the first eyJ of a run of these characters is tried: if what follows the run does not fit, no other can match.
+    Rule("jwt", rb"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+"
+                rb"(?P<secret>eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})"),
     Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("url_login", rb"[a-z][a-z0-9+]{1,10}://[^\s:/@]*+:[^\s:/@]++@"),
 )
@@ -163,9 +166,10 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         for first, some in portions(texts):
             for order, (rule, numbers) in enumerate(zip(rules, state[0].candidates(some))):
-                search = re.compile(rule.pattern).finditer
+                pattern = re.compile(rule.pattern)
+                secret = pattern.groupindex.get("secret", 0)
                 for i in numbers:
-                    found[first + i] += [(m.start(), order, m.end()) for m in search(some[i]) if rule.accept(m)]
+                    found[first + i] += [(m.start(secret), order, m.end(secret)) for m in pattern.finditer(some[i]) if rule.accept(m)]
         return pa.array([_in_code_points(t, sorted(f), rules) for t, f in zip(texts, found)], kind)
 
     return scan.asNondeterministic()((F.col(text) if isinstance(text, str) else text).cast("binary"))
