@@ -1,17 +1,19 @@
 """Finding licence statements with a positional index of rare licence words.
 
-Every document keeps the places of the words that licence texts use. For each
-licence, the words of its key phrase that are rarest in the corpus are looked up;
-the places where they stand at the right distance from each other are candidates,
-and the whole key phrase must stand there. All of it runs as Spark expressions
-within each document's row: no document is joined, grouped or sent to Python.
+Every document keeps the places of the words that licence texts use. The word of each
+licence's key phrase that is rarest in the corpus points to that licence and to its own
+place in the phrase. So only a document's rare licence words are looked up; the words
+around them must stand at the same distances as in the licence, and the whole key phrase
+must be there. All of it runs as Spark expressions within each document's row: no
+document is joined, grouped or sent to Python. The time grows with the text's length.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,6 @@ LICENSES = (
 
 #: Words of statements that are too common to tell anything; they are indexed only for key phrases.
 COMMON = frozenset("a and in is of or the this to under".split())
-ANCHORS = 2
 
 
 def _words(text: str) -> Column:
@@ -75,34 +76,52 @@ def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .groupBy("word").count().collect()}
     rows = index.count()
     rarity = {w: math.log((rows + 1) / (seen.get(w, 0) + 0.5)) for w in vocabulary}
-    places = [_places_of(lic.label, words, phrase, rarity) for lic, words, phrase in statements] if seen else []
     none = F.array().cast("array<struct<label: string, start: int, share: double>>")
-    found = F.when(F.size("hits") > 0, F.concat(none, *places)).otherwise(none)
+    found = F.when(F.size("hits") > 0, _places(statements, rarity)).otherwise(none)
     return index.select(F.col("id").alias(doc_id), "n_words", found.alias("places"))
 
 
-def _places_of(label: str, words: list[str], phrase: list[str], rarity: dict[str, float]) -> Column:
-    """Where ``phrase`` stands in the document whose licence words are in column ``hits``."""
-    anchors = sorted(range(len(phrase)), key=lambda i: (-rarity[phrase[i]], i))[:ANCHORS]
-
-    def starts(i: int) -> Column:
-        return F.transform(F.filter("hits", lambda hit: hit["word"] == phrase[i]), lambda hit: hit["at"] - i)
-
-    candidates = reduce(F.array_intersect, map(starts, anchors))
-
-    def stands(start: Column, offset: int, word: str) -> Column:
-        return F.array_contains("hits", F.struct((start + offset).alias("at"), F.lit(word).alias("word")))
-
-    others = [i for i in range(len(phrase)) if i not in anchors]
-    if others:
-        candidates = F.filter(candidates, lambda s: reduce(Column.__and__, [stands(s, i, phrase[i]) for i in others]))
+def _template(label: str, words: list[str], phrase: list[str], rarity: dict[str, float], rarest: int) -> Column:
+    """A licence as it looks from the rarest word of its key phrase. ``own`` is the key phrase's part of
+    the statement's weight, ``around`` the other words by their distance from the phrase's start."""
     ahead = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
     weights = {i - ahead: (w, rarity[w]) for i, w in enumerate(words) if w in rarity and w not in COMMON}
     total = sum(weight for _, weight in weights.values()) or 1.0
-
-    def share(start: Column) -> Column:
-        parts = [F.when(stands(start, i, w), weight / total).otherwise(0.0) if not 0 <= i < len(phrase)
-                 else F.lit(weight / total) for i, (w, weight) in weights.items()]
-        return F.least(F.lit(1.0), reduce(Column.__add__, parts))
-
-    return F.transform(candidates, lambda s: F.struct(F.lit(label).alias("label"), s.alias("start"), share(s).alias("share")))
+    around = [F.struct(F.lit(i).alias("offset"), F.lit(w).alias("word"), F.lit(weight / total).alias("weight"))
+              for i, (w, weight) in weights.items() if not 0 <= i < len(phrase)]
+    own = sum(weight for i, (_, weight) in weights.items() if 0 <= i < len(phrase)) / total
+    return F.struct(F.lit(label).alias("label"), F.lit(rarest).alias("rarest"), F.array(*map(F.lit, phrase)).alias("phrase"),
+                    F.lit(float(own)).alias("own"),
+                    F.array(*around).cast("array<struct<offset: int, word: string, weight: double>>").alias("around"))
+
+
+def _places(statements: list[tuple[License, list[str], list[str]]], rarity: dict[str, float]) -> Column:
+    """Where key phrases stand in the document whose licence words are in column ``hits``."""
+    templates = defaultdict(list)
+    for lic, words, phrase in statements:
+        rarest = min(range(len(phrase)), key=lambda i: (-rarity[phrase[i]], i))
+        templates[phrase[rarest]].append(_template(lic.label, words, phrase, rarity, rarest))
+    postings = F.create_map(*chain.from_iterable((F.lit(word), F.array(*found)) for word, found in templates.items()))
+    longest = max(len(words) for _, words, _ in statements)
+    numbered = F.transform("hits", lambda hit, i: F.struct(hit["at"].alias("at"), hit["word"].alias("word"), i.alias("i")))
+    rare = F.filter(numbered, lambda hit: hit["word"].isin(sorted(templates)))
+
+    def stands(hit: Column, template: Column) -> Column:
+        # All words of the phrase are licence words, so they follow each other in ``hits``, too.
+        first, length = hit["i"] - template["rarest"], F.size(template["phrase"])
+        here = F.slice("hits", F.greatest(first, F.lit(0)) + 1, length)
+        last = F.get("hits", first + length - 1)["at"]
+        return ((first >= 0) & (F.transform(here, lambda near: near["word"]) == template["phrase"])
+                & (last - F.get("hits", first)["at"] == length - 1))
+
+    def place(hit: Column, template: Column) -> Column:
+        start = hit["at"] - template["rarest"]
+        near = F.slice("hits", F.greatest(hit["i"] - longest, F.lit(0)) + 1, 2 * longest + 1)
+        share = F.aggregate(template["around"], template["own"], lambda total, other: total + F.when(
+            F.array_contains(near, F.struct((start + other["offset"]).alias("at"), other["word"].alias("word"))),
+            other["weight"]).otherwise(0.0))
+        return F.struct(template["label"].alias("label"), start.alias("start"), F.least(F.lit(1.0), share).alias("share"))
+
+    return F.flatten(F.transform(rare, lambda hit: F.transform(
+        F.filter(F.element_at(postings, hit["word"]), lambda template: stands(hit, template)),
+        lambda template: place(hit, template))))
