@@ -11,11 +11,30 @@ from shelfwise.operators import catalog as cat
 from shelfwise.operators import ratings as rat
 from shelfwise.plans.locations import output_dir
 from shelfwise.sources.batches import read_batches
+from shelfwise.sources.bucketed import open_bucketed
 from shelfwise.sources.tables import read_table
 
 #: Session setting: whether jobs also read the accounts and scores that earlier jobs added.
 APPENDED = "spark.shelfwise.appended"
 
+#: Session setting: whether jobs read accounts, logged scores and stored lists from the copy by user
+#: (see ``upkeep.store_by_user``). Sessions that read rows as they are added do without it.
+BY_USER = "spark.shelfwise.byUser"
+
+
+def by_user_index(spark: SparkSession, base: str) -> str:
+    """Where the copies by user are listed: one row (stamp, name, path) for each table of each copy."""
+    return output_dir(spark, base, "by-user-index")
+
+
+def _by_user(spark: SparkSession, base: str, name: str, by_user: bool | None, appended: bool | None = None) -> DataFrame | None:
+    """The table in the latest copy by user, if ``by_user`` or else the session's setting says so."""
+    wanted = spark.conf.get(BY_USER, "false") == "true" if by_user is None else by_user
+    if not wanted or _reads_appended(spark, appended):
+        return None
+    latest = spark.read.parquet(by_user_index(spark, base)).where(F.col("name") == name).orderBy(F.desc("stamp")).first()
+    return open_bucketed(spark, latest["path"])
+
 
 def appended_dir(spark: SparkSession, base: str) -> str:
     """Where jobs over these tables add accounts and scores, batch by batch. Streams may write
@@ -66,12 +85,16 @@ def history(spark: SparkSession, base: str, books: DataFrame | None = None) -> D
     return rat.build_ratings(rating_dump(spark, base), cat.isbn_index(books))
 
 
-def logged(spark: SparkSession, base: str, appended: bool | None = None) -> DataFrame:
-    return rat.read_rating_log(log_lines(spark, base, appended))
+def logged(spark: SparkSession, base: str, appended: bool | None = None, by_user: bool | None = None) -> DataFrame:
+    stored = _by_user(spark, base, "logged", by_user, appended)
+    return rat.read_rating_log(log_lines(spark, base, appended)) if stored is None else stored
 
 
-def accounts(spark: SparkSession, base: str, appended: bool | None = None) -> DataFrame:
+def accounts(spark: SparkSession, base: str, appended: bool | None = None, by_user: bool | None = None) -> DataFrame:
     """The accounts; with ``appended`` also those that registration jobs added."""
+    stored = _by_user(spark, base, "accounts", by_user, appended)
+    if stored is not None:
+        return stored
     columns = [F.col("user_id").cast("int").alias("user_id"), "user_name", "credential"]
     given = read_table(spark, base, "accounts").select(*columns)
     if not _reads_appended(spark, appended):
@@ -80,8 +103,11 @@ def accounts(spark: SparkSession, base: str, appended: bool | None = None) -> Da
                                     "user_id int, user_name string, credential string").select(*columns))
 
 
-def recommendations(spark: SparkSession, base: str) -> DataFrame:
+def recommendations(spark: SparkSession, base: str, by_user: bool | None = None) -> DataFrame:
     """Stored lists; (user_id, book_id) is the key, so repeated copies count once."""
+    stored = _by_user(spark, base, "recommendations", by_user)
+    if stored is not None:
+        return stored
     return (read_table(spark, base, "recommendations")
             .select(F.col("user_id").cast("int").alias("user_id"),
                     F.col("book_id").cast("int").alias("book_id"),
