@@ -33,3 +33,12 @@ def test_column_titles_are_skipped_once(spark, tmp_path):
 
 def test_block_count_follows_the_ratings_and_stays_bounded():
     assert [model.block_count(n) for n in (0, 40_000, 40_001, 10 ** 12)] == [1, 1, 2, 2000]
+    assert [model.block_count(n) for n in (1_280_000, 3_000_000, 160_000_000, 200_000_000)] == [32, 32, 32, 40]
+
+
+def test_long_fits_delete_the_vectors_sent_by_earlier_iterations(spark):
+    ratings = spark.createDataFrame([(u, b, float((u + b) % 5 + 1)) for u in range(20) for b in range(5)],
+                                    "user_id int, book_id int, rating float")
+    model.train_als(ratings, blocks=1, max_iter=1)
+    assert spark.sparkContext.getCheckpointDir()
+    assert model.als().getCheckpointInterval() <= 2 < model.DEFAULT_MAX_ITER
