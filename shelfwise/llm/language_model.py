@@ -13,8 +13,7 @@ probabilities are averaged over several sweeps.
 
 Words and byte sequences are counted over the whole corpus by Spark. Restaurants
 whose contexts end in the same byte depend on each other only, so each task seats
-one such group. The spelling model that is kept has a bounded size and is broadcast, as are
-frequent words and word pairs; all other words and pairs are joined.
+one such group. Frequent byte sequences, words and word pairs are broadcast; all others are joined.
 """
 
 from __future__ import annotations
@@ -34,12 +33,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm.followers import END, Followers, fit_followers, word_keys
 from shelfwise.llm.seating import most_frequent, seat
 from shelfwise.llm.words import spaced_words
-from shelfwise.session import run_dir
+from shelfwise.session import run_dir, short_shuffles
 
 #: Bytes of the longest context; what stands before and after each word.
 DEPTH, START, STOP = 4, b"\t", b" "
-#: Byte sequences that a model keeps. With more, those with the fewest customers are left to their parents.
-MAX_SEQUENCES = 1_000_000
+#: Byte sequences whose probabilities every task holds; all others are looked up by a join.
+HELD_SEQUENCES = 1_000_000
 #: Words whose counts every task holds; all others are looked up by a join.
 FREQUENT_WORDS = 100_000
 _SLICE = 1 << 20
@@ -101,11 +100,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # ---- seating --------------------------------------------------------------------------------------
 
 def seat_contexts(sequences: np.ndarray, counts: np.ndarray, root: np.ndarray, discount: float, strength: float,
-                  burn_in: int, samples: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Averaged probabilities of the bytes seen in each context, by Gibbs sampling.
+                  burn_in: int, samples: int, seed: int) -> np.ndarray:
+    """Averaged probabilities of the last byte of each sequence after those before it, by Gibbs sampling.
 
     The contexts must be complete: those of all ``sequences`` that end in the same bytes.
-    Returns the context's length, the sequence (context and byte) and the probability.
     """
     random = np.random.default_rng(seed)
     keys, up = {DEPTH: sequences}, {}
@@ -128,7 +126,7 @@ def seat_contexts(sequences: np.ndarray, counts: np.ndarray, root: np.ndarray, d
                              + (strength + discount * seats) * parent) / (strength + total)
         return chance
 
-    mean, chance = {d: np.zeros(len(k)) for d, k in keys.items()}, predict()
+    mean, chance = np.zeros(len(sequences)), predict()
     for sweep in range(burn_in + samples):
         for depth in range(DEPTH, 0, -1):
             parent = root[dish] if depth == 1 else chance[depth - 1][up[depth]]
@@ -138,10 +136,8 @@ def seat_contexts(sequences: np.ndarray, counts: np.ndarray, root: np.ndarray, d
                 customers[depth - 1] = np.bincount(up[depth], tables[depth], len(keys[depth - 1])).astype(np.int64)
         chance = predict()
         if sweep >= burn_in:
-            for depth in mean:
-                mean[depth] += chance[depth] / samples
-    return (np.repeat(list(keys), [len(k) for k in keys.values()]), np.concatenate(list(keys.values())),
-            np.concatenate([mean[d] for d in keys]))
+            mean += chance[DEPTH] / samples
+    return mean
 
 
 # ---- the finished model ---------------------------------------------------------------------------
@@ -192,72 +188,61 @@ class Lookup:
 
 
 @dataclass
-class SpellingModel:
-    """log10 probabilities of seen bytes by context length, log10 shares left to unseen ones, and
-    log10 probabilities without context."""
-    seen: dict[int, Lookup]
-    unseen: dict[int, Lookup]
-    root: np.ndarray
-
-    @staticmethod
-    def build(depths: np.ndarray, sequences: np.ndarray, chances: np.ndarray, root: np.ndarray) -> SpellingModel:
-        seen, unseen = {}, {}
-        below, above = None, root
-        for depth in range(1, DEPTH + 1):
-            at = depths == depth
-            order = np.argsort(sequences[at])
-            keys, chance = sequences[at][order], chances[at][order]
-            if depth == 1:
-                parent = above[(keys & np.uint64(255)).astype(int)]
-            else:
-                parent = above[np.searchsorted(below, keys & np.uint64((1 << 8 * depth) - 1))]
-            rooms, room = np.unique(keys >> np.uint64(8), return_inverse=True)
-            # The bytes not seen in a context share what is left in proportion to the parent's view.
-            left = 1 - np.bincount(room, chance, len(rooms))
-            rest = 1 - np.bincount(room, parent, len(rooms))
-            seen[depth] = Lookup(keys, np.log10(chance))
-            unseen[depth] = Lookup(rooms, np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12)))
-            below, above = keys, chance
-        return SpellingModel(seen, unseen, np.log10(root))
-
-    def log10(self, sequences: np.ndarray) -> np.ndarray:
-        """log10 of each sequence's last byte's probability after the bytes before it."""
-        total, left = np.zeros(len(sequences)), np.arange(len(sequences))
-        for depth in range(DEPTH, 0, -1):
-            keys = sequences[left] & np.uint64((1 << 8 * (depth + 1)) - 1) if depth < DEPTH else sequences
-            found = self.seen[depth].get(keys)
-            known = ~np.isnan(found)
-            if depth == DEPTH:
-                total = np.where(known, found, 0).astype(float)
-            else:
-                total[left[known]] += found[known]
-            left, keys = left[~known], keys[~known]
-            total[left] += np.nan_to_num(self.unseen[depth].get(keys >> np.uint64(8)))
-        total[left] += self.root[(sequences[left] & np.uint64(255)).astype(int)]
-        return total
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word."""
-        stream, starts = _stream(words)
-        sums = np.zeros(len(words))
-        for at in range(0, len(stream), _SLICE):
-            end = min(at + _SLICE, len(stream))
-            logs = self.log10(_sequences(stream, at, end)) * (stream[at:end] != START[0])
-            first = int(np.searchsorted(starts, at, "right")) - 1
-            last = int(np.searchsorted(starts, end, "left"))
-            sums[first:last] += np.add.reduceat(logs, np.maximum(starts[first:last] - at, 0))
-        return sums
+class Spelling:
+    """log10 probabilities of the bytes of all known words, each after the DEPTH bytes before it.
+    ``held``, by sequence, are the most frequent ones; all others stand in the table ``others(sequence, log10)``."""
+    held: Broadcast
+    others: DataFrame | None = None
+
+    def add_to(self, words: DataFrame) -> DataFrame:
+        """Add to ``words(word)``, which the model was fitted to, the probability ``spelled`` of a table
+        that is new to the restaurant of words."""
+        held = self.held
+
+        @F.arrow_udf("log10 double, others array<long>")
+        def spell(column: pa.Array) -> pa.Array:
+            sums, ends, others = _spell(column.to_pylist(), held.value)
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(others.astype(np.int64)))
+            return pa.StructArray.from_arrays([pa.array(sums, pa.float64()), others], ["log10", "others"])
+
+        spelled = words.withColumn("_held", spell.asNondeterministic()("word"))
+        more = F.lit(0.0)
+        if self.others is not None:
+            looked_up = (spelled.select("word", F.explode("_held.others").alias("sequence")).join(self.others, "sequence")
+                         .groupBy("word").agg(F.sum("log10").alias("_more")))
+            spelled, more = spelled.join(looked_up, "word", "left"), F.coalesce("_more", F.lit(0.0))
+        return spelled.withColumn("spelled", F.pow(F.lit(10.0), F.col("_held.log10") + more)).drop("_held", "_more")
+
+
+def _spell(words: list[bytes], held: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of each word as far as ``held`` tells it; where each word's other sequences
+    begin and end; and these sequences."""
+    stream, starts = _stream(words)
+    sums, counts, others = np.zeros(len(words)), np.zeros(len(words), np.int64), [np.zeros(0, np.uint64)]
+    for at in range(0, len(stream), _SLICE):
+        end = min(at + _SLICE, len(stream))
+        sequences = _sequences(stream, at, end)
+        logs = np.where(stream[at:end] == START[0], 0, held.get(sequences)).astype(float)
+        left = np.flatnonzero(np.isnan(logs))
+        logs[left] = 0
+        others.append(sequences[left])
+        counts += np.bincount(np.searchsorted(starts, at + left, "right") - 1, minlength=len(words))
+        first = int(np.searchsorted(starts, at, "right")) - 1
+        last = int(np.searchsorted(starts, end, "left"))
+        sums[first:last] += np.add.reduceat(logs, np.maximum(starts[first:last] - at, 0))
+    return sums, np.concatenate([[0], np.cumsum(counts)]), np.concatenate(others)
 
 
 def fit_spelling(words: DataFrame, discount: float = 0.6, strength: float = 1.0, burn_in: int = 3, samples: int = 4,
-                 max_sequences: int = MAX_SEQUENCES, seed: int = 1) -> SpellingModel:
-    """Fit the spelling restaurants to all ``words(word, tables)``. No words give even odds to all bytes."""
+                 held: int = HELD_SEQUENCES, seed: int = 1) -> Spelling:
+    """Fit the spelling restaurants to all ``words(word, tables)``. Every task holds the ``held`` most
+    frequent byte sequences; the others are kept in a table."""
     spark = words.sparkSession
     path = run_dir(spark, "byte-sequences")
     (words.select("word", "tables").mapInPandas(_count_sequences, "sequence long, n long")
-     .groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(path))
+     .groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counted"))
     before = F.shiftright("sequence", 8).bitwiseAND(F.lit(255))
-    counted = most_frequent(spark.read.parquet(path), max_sequences).withColumn("before", before)
+    counted = spark.read.parquet(f"{path}/counted").withColumn("before", before)
     # Without context, a byte is as likely as the number of different bytes it follows suggests.
     root = np.full(256, 0.5)
     pairs = counted.select("before", F.col("sequence").bitwiseAND(F.lit(255)).alias("byte")).distinct()
@@ -267,14 +252,19 @@ def fit_spelling(words: DataFrame, discount: float = 0.6, strength: float = 1.0,
 
     def seat_group(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("sequence")
-        depths, sequences, chances = seat_contexts(
-            group["sequence"].to_numpy().astype(np.uint64), group["n"].to_numpy(), root, discount, strength,
-            burn_in, samples, seed)
-        return pd.DataFrame({"depth": depths, "sequence": sequences.astype(np.int64), "chance": chances})
+        chances = seat_contexts(group["sequence"].to_numpy().astype(np.uint64), group["n"].to_numpy(), root, discount,
+                                strength, burn_in, samples, seed)
+        return pd.DataFrame({"sequence": group["sequence"], "n": group["n"], "log10": np.log10(chances.astype(np.float32))})
 
-    seated = counted.groupBy("before").applyInPandas(seat_group, "depth int, sequence long, chance float").toArrow()
-    depths, sequences, chances = (column.to_numpy() for column in seated.columns)  # bounded by max_sequences
-    return SpellingModel.build(depths, sequences.astype(np.uint64), chances, root)
+    counted.groupBy("before").applyInPandas(seat_group, "sequence long, n long, log10 float").write.parquet(f"{path}/seated")
+    seated = spark.read.parquet(f"{path}/seated")
+    frequent = most_frequent(seated, held).select("sequence", "n", "log10").toArrow()  # bounded by ``held``
+    sequences, counts, logs = (column.to_numpy() for column in frequent.columns)
+    lookup = spark.sparkContext.broadcast(Lookup(sequences.astype(np.uint64), logs))
+    if seated.count() == len(sequences):
+        return Spelling(lookup)
+    others = seated.filter(F.col("n") < int(counts.min())) if len(counts) else seated
+    return Spelling(lookup, others.select("sequence", "log10"))
 
 
 # ---- the model of words ---------------------------------------------------------------------------
@@ -291,14 +281,6 @@ class WordModel:
     unknown: float
 
 
-def _spelled(spelling: Broadcast) -> Column:
-    """The probability of column ``word`` in a table that is new to the restaurant of words."""
-    @F.arrow_udf("double")
-    def compute(words: pa.Array) -> pa.Array:
-        return pa.array(10 ** spelling.value.spell(words.to_pylist()) if len(words) else [], pa.float64())
-    return compute.asNondeterministic()("word")
-
-
 def _seat_words(words: DataFrame, path: str, discount: float, strength: float, burn_in: int, samples: int, seed: int) -> DataFrame:
     """Sweep over the restaurant of all ``words(customers, tables, spelled)``. Returns them with the last
     sweep's ``tables`` and their ``mean`` over the samples. Words are seated in many tasks at once, each
@@ -339,14 +321,13 @@ def fit_language_model(texts: DataFrame, text: str = "text", frequent: int = FRE
         F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("customers"), F.lit(0)), F.count("*"),
         F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))  # the usual estimate from rare words
-    spelling = spark.sparkContext.broadcast(fit_spelling(words, burn_in=1, samples=1, seed=seed))
+    spelling = fit_spelling(words, burn_in=1, samples=1, seed=seed)
 
     path = run_dir(spark, "word-tables")
-    seated = _seat_words(words.withColumn("spelled", _spelled(spelling)), path, discount, strength, burn_in, samples, seed)
+    seated = _seat_words(spelling.add_to(words), path, discount, strength, burn_in, samples, seed)
 
     path = run_dir(spark, "word-spelling")
-    spelling = spark.sparkContext.broadcast(fit_spelling(seated, seed=seed))
-    seated.withColumn("spelled", _spelled(spelling)).write.parquet(path)
+    fit_spelling(seated, seed=seed).add_to(seated.drop("spelled")).write.parquet(path)
     spelled = spark.read.parquet(path)
     tables, known = spelled.agg(F.coalesce(F.sum("mean"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
     new, everything = strength + discount * tables, strength + everyone
@@ -365,7 +346,8 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     ``score`` (under the Pitman-Yor model). Null texts count as empty; repeated rows stay.
     """
     spark = docs.sparkSession
-    model = fit_language_model(docs.filter(training).select(text), text, frequent)
+    with short_shuffles(spark):
+        model = fit_language_model(docs.filter(training).select(text), text, frequent)
     scale = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
     top = most_frequent(model.words, frequent).select(
         "word", (F.log10(F.col("n") + 0.5) - scale).alias("base"), F.pow(F.lit(10.0), "log10").alias("chance")).toArrow()
