@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_WIDTH = 1 << 20
+#: Keys in a block; one task sorts all rows of a block, so blocks stay small.
+DEFAULT_BLOCK_WIDTH = 1 << 16
 ROWS_PER_BLOCK = 1 << 20
 
 

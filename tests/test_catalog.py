@@ -67,3 +67,15 @@ def test_numbering_sparse_keys_with_sized_blocks(spark):
     assert width > 1
     got = sorted((r.k, r.n) for r in number_rows(rows, "k", "n", block_width=width).collect())
     assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
+
+
+def test_rows_are_numbered_in_several_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        numbered = number_rows(spark.range(600_000).withColumnRenamed("id", "k"), "k", "n")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(F.col("n") != F.col("k") + 1).alias("wrong")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(task["rows"] for task in tasks) == 600_000 and not any(task["wrong"] for task in tasks)
+    assert len(tasks) > 1
